@@ -55,9 +55,8 @@ def clean_field(field: Column) -> Column:
     ).otherwise(trimmed)
 
 
-def csv_field_to_double(field: Column) -> Column:
-    """Strict conversion of one raw CSV field to a double; null when it is not a number."""
-    v = clean_field(field)
+def field_to_double(v: Column) -> Column:
+    """Strict conversion of an already cleaned field (see :func:`clean_field`) to a double."""
     return (
         F.when(v.isin(*NAN_SPELLINGS), F.lit(float("nan")))
         .when(v.isin(*POSITIVE_INFINITY_SPELLINGS), F.lit(float("inf")))
@@ -65,3 +64,12 @@ def csv_field_to_double(field: Column) -> Column:
         .when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
+
+
+def csv_field_to_double(field: Column) -> Column:
+    """Strict conversion of one raw CSV field to a double; null when it is not a number.
+
+    For many rows prefer cleaning in one projection and converting in the next, so that the
+    cleaned text is computed once (see :func:`pointscope.sources.csv.parse_csv_lines`).
+    """
+    return field_to_double(clean_field(field))

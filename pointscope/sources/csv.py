@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pointscope.functions.text import csv_field_count, csv_field_to_double
+from pointscope.functions.numeric import is_finite
+from pointscope.functions.text import clean_field, csv_field_count, csv_fields, field_to_double
 
 #: Output schema of the typed CSV scan: two nullable doubles, as Spark names headerless columns.
 CSV_POINT_SCHEMA = StructType([StructField("_c0", DoubleType()), StructField("_c1", DoubleType())])
@@ -26,26 +27,24 @@ _READER_OPTIONS = {
 }
 
 
-def csv_line_values(line: Column | str) -> Column:
-    """Struct ``(_c0, _c1)`` of doubles parsed from one CSV line (headerless, two columns)."""
-    line = F.col(line) if isinstance(line, str) else line
-    raw = F.from_csv(line, F.lit("_c0 STRING, _c1 STRING"), _READER_OPTIONS)
-    return F.struct(
-        csv_field_to_double(raw["_c0"]).alias("_c0"), csv_field_to_double(raw["_c1"]).alias("_c1")
-    )
+def _typed(df: DataFrame, keep: list[str], raw0: Column, raw1: Column) -> DataFrame:
+    """Clean the two raw fields in one projection and convert them in the next."""
+    cleaned = df.select(*keep, clean_field(raw0).alias("__f0"), clean_field(raw1).alias("__f1"))
+    return cleaned.select(*keep, field_to_double(F.col("__f0")).alias("_c0"), field_to_double(F.col("__f1")).alias("_c1"))
 
 
 def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Typed rows from landed CSV lines: ``keep`` columns plus ``_c0`` and ``_c1``.
 
-    An empty line gives no row; every other line gives one, with null where a field is
-    missing or not a number. NaN and infinities are kept for the caller to judge.
+    Spark's CSV reader (``from_csv``, headerless, two fields) splits each line; an empty
+    line gives no row, every other line one row, with null where a field is missing or not
+    a number. NaN and infinities are kept for the caller to judge.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parsed = lines.where(F.col(line_col) != F.lit("")).select(
-        *keep, csv_line_values(line_col).alias("__v")
+    raw = lines.where(F.col(line_col) != F.lit("")).select(
+        *keep, F.from_csv(F.col(line_col), F.lit("_c0 STRING, _c1 STRING"), _READER_OPTIONS).alias("__raw")
     )
-    return parsed.select(*keep, "__v._c0", "__v._c1")
+    return _typed(raw, keep, F.col("__raw._c0"), F.col("__raw._c1"))
 
 
 def first_file_deliveries(
@@ -67,9 +66,7 @@ def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
     become null.
     """
     raw = spark.read.schema(_RAW_SCHEMA).options(**_READER_OPTIONS).csv(path)
-    return raw.select(
-        csv_field_to_double(F.col("_c0")).alias("_c0"), csv_field_to_double(F.col("_c1")).alias("_c1")
-    )
+    return _typed(raw, [], F.col("_c0"), F.col("_c1"))
 
 
 def write_points_csv(df: DataFrame, path: str, cols: tuple[str, str] = ("x", "y")) -> None:
@@ -86,9 +83,38 @@ def write_points_csv(df: DataFrame, path: str, cols: tuple[str, str] = ("x", "y"
 __all__ = [
     "CSV_POINT_SCHEMA",
     "csv_field_count",
-    "csv_line_values",
     "first_file_deliveries",
     "parse_csv_lines",
     "read_points_csv",
+    "with_quarantine_reason",
     "write_points_csv",
 ]
+
+
+def with_quarantine_reason(lines: DataFrame, line_col: str = "line", out: str = "reason") -> DataFrame:
+    """Add why a landed line is not a clean pair of finite numbers; null when it is one.
+
+    The first reason that applies: 'blank' (empty line), 'field_count' (not exactly two
+    fields), 'empty_field' (a field empty after trimming spaces and quotes), 'not_numeric'
+    (a field is not a number), 'not_finite' (a field is NaN or infinite). Each stage is its
+    own projection so the split and the cleaning run once per line.
+    """
+    keep = lines.columns
+    split = lines.select(*keep, csv_fields(line_col).alias("__fields"))
+    cleaned = split.select(
+        *keep,
+        F.size("__fields").alias("__n"),
+        clean_field(F.get("__fields", 0)).alias("__f0"),
+        clean_field(F.get("__fields", 1)).alias("__f1"),
+    )
+    typed = cleaned.select(
+        *keep, "__n", "__f0", "__f1", field_to_double(F.col("__f0")).alias("__v0"), field_to_double(F.col("__f1")).alias("__v1")
+    )
+    reason = (
+        F.when(F.col(line_col) == F.lit(""), F.lit("blank"))
+        .when(F.col("__n") != 2, F.lit("field_count"))
+        .when((F.col("__f0") == F.lit("")) | (F.col("__f1") == F.lit("")), F.lit("empty_field"))
+        .when(F.col("__v0").isNull() | F.col("__v1").isNull(), F.lit("not_numeric"))
+        .when(~is_finite("__v0") | ~is_finite("__v1"), F.lit("not_finite"))
+    )
+    return typed.select(*keep, reason.alias(out))
