@@ -11,7 +11,7 @@ from pointscope.functions.numeric import is_finite
 from pointscope.operators.pipeline import cluster_points, link_clusters
 from pointscope.operators.outliers import flag_outliers
 from pointscope.plans.common import FINE_CLUSTERS, KMEANS_SEED, MERGED_GROUPS, OUTLIER_STDEV, load_readings
-from pointscope.runtime import fresh_path, work_path
+from pointscope.runtime import filter_computed, fresh_path, work_path
 from pointscope.sources.csv import (
     first_file_deliveries,
     parse_csv_lines,
@@ -38,7 +38,7 @@ def csv_quarantine_lines(spark: SparkSession, data_dir: str, out_path: str | Non
     """Lines of each file's first delivery that are not a clean pair of finite numbers, with
     the first reason; written beside the clean table (replacing an earlier run)."""
     first = first_file_deliveries(_lines(spark, data_dir))
-    q = with_quarantine_reason(first.select("file_name", "line_no", "line")).where(F.col("reason").isNotNull())
+    q = filter_computed(with_quarantine_reason(first.select("file_name", "line_no", "line")), F.col("reason").isNotNull())
     q = q.select("file_name", "line_no", "reason", "line")
     return write_table(q, out_path or work_path(spark, "csv", "quarantine"))
 
@@ -113,30 +113,31 @@ def points_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None
     return read_points_csv(spark, path)
 
 
+def _not_yet_in(df: DataFrame, path: str) -> DataFrame:
+    """Rows of ``df`` whose file is not yet in the table at ``path`` (all rows if it has none)."""
+    try:
+        done = df.sparkSession.read.parquet(path).select("file_name").distinct()
+    except AnalysisException:
+        return df
+    return df.join(done, "file_name", "left_anti")
+
+
 def ingest_csv_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Append the first delivery of every file not yet in the point table; return the table.
 
     Lines are parsed as headerless two-double CSV, blank lines are skipped, and lines that
-    are not exactly two finite numbers also go to the quarantine. A file already in the
-    table is skipped, so a rerun, or a later delivery of a file, adds nothing. The table is
-    written last: a run that stops before it leaves the file un-ingested, and the rerun's
-    quarantine rows for that file replace nothing twice because the quarantine is keyed the
-    same way.
+    are not exactly two finite numbers also go to the quarantine. A file already in a table
+    is skipped for that table, so a rerun, a resumed stream or a later delivery of a file
+    adds nothing; a run that stopped between the two appends completes the missing one.
     """
     spark = lines.sparkSession
-    new = first_file_deliveries(lines)
-    for path in (table_path, quarantine_path):
-        try:
-            done = spark.read.parquet(path).select("file_name").distinct()
-        except AnalysisException:
-            continue
-        new = new.join(done, "file_name", "left_anti")
-    new = new.persist()
-    q = with_quarantine_reason(new.select(*LINE_COLUMNS)).where(
-        F.col("reason").isNotNull() & (F.col("reason") != F.lit("blank"))
+    new = first_file_deliveries(lines).persist()
+    q = filter_computed(
+        with_quarantine_reason(_not_yet_in(new, quarantine_path).select(*LINE_COLUMNS)),
+        F.col("reason").isNotNull() & (F.col("reason") != F.lit("blank")),
     )
     q.write.mode("append").parquet(quarantine_path)
-    parse_csv_lines(new).select(*PARSED_COLUMNS).write.mode("append").parquet(table_path)
+    parse_csv_lines(_not_yet_in(new, table_path)).select(*PARSED_COLUMNS).write.mode("append").parquet(table_path)
     new.unpersist()
     return spark.read.parquet(table_path)
 
@@ -153,7 +154,7 @@ def outlier_report_csv(spark: SparkSession, data_dir: str, out_path: str | None
     (duplicate lines count), 150 clusters, 5 groups, 5-deviation flags; written as a table."""
     first = first_file_deliveries(_lines(spark, data_dir))
     parsed = parse_csv_lines(first.select("file_name", "line_no", "line"), keep=["file_name", "line_no"])
-    kept = parsed.where(is_finite("_c0") & is_finite("_c1")).persist()
+    kept = filter_computed(parsed, is_finite("_c0") & is_finite("_c1")).persist()
     cp = link_clusters(cluster_points(kept, ["_c0", "_c1"], FINE_CLUSTERS, "mllib", seed=KMEANS_SEED), MERGED_GROUPS)
     f = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV)
     result = f.select("file_name", "line_no", "_c0", "_c1", "cluster", "group_id", "outlier")

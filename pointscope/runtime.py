@@ -118,3 +118,16 @@ def join_summary(
         cond = c if cond is None else cond & c
     joined = big.join(renamed, cond, how)
     return joined.drop(*[f"__key_{k}" for k in keys])
+
+
+def filter_computed(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep rows where ``cond`` holds, evaluating it once per row on the computed columns.
+
+    A plain ``where`` on a column defined by a chain of projections is pushed below them,
+    and the optimizer then substitutes every alias with its full definition: a condition on
+    a parsed CSV value would re-run the CSV split and field cleaning many times per row.
+    Expanding each row into zero or one copies (an ``explode``) keeps the test above the
+    projections, so each expensive column is computed once.
+    """
+    keep = F.explode(F.array_repeat(F.lit(True), F.when(cond, F.lit(1)).otherwise(F.lit(0))))
+    return df.select("*", keep.alias("__keep")).drop("__keep")
