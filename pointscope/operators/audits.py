@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.functions.numeric import normalize_zero
+from pointscope.sources.points import first_deliveries
 
 _INF = float("inf")
 
@@ -49,7 +50,7 @@ def redelivered(
 
 def nonfinite_counts(points: DataFrame, coords: Sequence[str], by: Sequence[str], id_col: str = "point_id") -> DataFrame:
     """Per group: distinct ids and, per coordinate, ids with a null, NaN or infinite value."""
-    one = points.groupBy(id_col).agg(*[F.first(c).alias(c) for c in [*by, *coords]])
+    one = first_deliveries(points.select(id_col, "arrived_at", *by, *coords), id_col)
     aggs = [F.count(F.lit(1)).alias("readings")]
     for c in coords:
         v = F.col(c)
@@ -66,11 +67,7 @@ def late_arrivals(
 ) -> DataFrame:
     """Per source and day taken: readings, those first arriving more than ``late_after_s``
     seconds after being taken, and the largest delay in seconds."""
-    first = points.groupBy(id_col).agg(
-        F.first("source_id").alias("source_id"),
-        F.first("recorded_at").alias("recorded_at"),
-        F.min("arrived_at").alias("arrived_at"),
-    )
+    first = first_deliveries(points.select(id_col, "source_id", "recorded_at", "arrived_at"), id_col)
     delay = delay_seconds("recorded_at", "arrived_at")
     return first.groupBy("source_id", F.to_date("recorded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),

@@ -131,7 +131,7 @@ def kmeans_score_new_points(
 ) -> DataFrame:
     """Fit 150 centres on readings before ``split``, save them with the scaling bounds, then
     score later readings against the saved model (nearest centre, its position and d2)."""
-    pts = read_table(spark, data_dir, "points", ["point_id", "recorded_at", "x", "y"])
+    pts = read_table(spark, data_dir, "points", ["point_id", "recorded_at", "arrived_at", "x", "y"])
     r = readings(pts, keep=("recorded_at",)).persist()
     cut = F.to_timestamp_ntz(F.lit(split))
     train, train_bounds = min_max_scale(r.where(F.col("recorded_at") < cut), ["x", "y"], suffix="_s")

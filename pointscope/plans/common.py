@@ -40,7 +40,7 @@ def load_readings(
     Scaling, centroids, statistics and flags each read the readings again, so they are
     persisted (memory first, then local disk; lost blocks are recomputed from the scan).
     """
-    cols = ["point_id", *keep, *coords]
+    cols = ["point_id", "arrived_at", *keep, *coords]
     r = readings(points_table(spark, data_dir, list(dict.fromkeys(cols))), coords=coords, keep=keep)
     return r.persist(StorageLevel.MEMORY_AND_DISK) if persist else r
 

@@ -20,9 +20,7 @@ def drop_incomplete_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's ``[x, y, z]`` as one array, skipping readings with a null or NaN value."""
-    one = points_table(spark, data_dir, ["point_id", "x", "y", "z"]).groupBy("point_id").agg(
-        F.first("x").alias("x"), F.first("y").alias("y"), F.first("z").alias("z")
-    )
+    one = first_deliveries(points_table(spark, data_dir, ["point_id", "arrived_at", "x", "y", "z"]))
     return assemble_features(one, ["x", "y", "z"], keep=["point_id"])
 
 
@@ -34,7 +32,7 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonfinite_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: readings and, per coordinate, readings with null, NaN or infinite values."""
-    pts = points_table(spark, data_dir, ["point_id", "source_id", "x", "y", "z"])
+    pts = points_table(spark, data_dir, ["point_id", "source_id", "arrived_at", "x", "y", "z"])
     return nonfinite_counts(pts, ["x", "y", "z"], ["source_id"])
 
 

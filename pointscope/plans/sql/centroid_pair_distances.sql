@@ -1,7 +1,8 @@
 -- Squared distance between every pair of non-null source centroids on scaled values.
 WITH r AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(x) AS x, any_value(y) AS y
-    FROM points WHERE isfinite(x) AND isfinite(y) GROUP BY point_id
+    SELECT point_id, source_id, x AS x, y AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y)
 ), b AS (
     SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM r
 ), s AS (

@@ -1,7 +1,8 @@
 -- The 5-deviation source rule over scaled x, y and z.
 WITH r AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(x) AS x, any_value(y) AS y, any_value(z) AS z
-    FROM points WHERE isfinite(x) AND isfinite(y) AND isfinite(z) GROUP BY point_id
+    SELECT point_id, source_id, x AS x, y AS y, z AS z
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y) AND isfinite(z)
 ), b AS (
     SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi, min(z) AS zlo, max(z) AS zhi FROM r
 ), s AS (

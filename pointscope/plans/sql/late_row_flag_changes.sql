@@ -1,7 +1,8 @@
 -- Readings whose flag differs between a run over readings first arriving before May and a run over all.
 WITH r_a AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(x) AS x, any_value(y) AS y
-    FROM points WHERE isfinite(x) AND isfinite(y) GROUP BY point_id HAVING min(arrived_at) < TIMESTAMP '2026-05-01 00:00:00'
+    SELECT point_id, source_id, x AS x, y AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y) AND arrived_at < TIMESTAMP '2026-05-01 00:00:00'
 ), b_a AS (
     SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM r_a
 ), s_a AS (
@@ -22,8 +23,9 @@ WITH r_a AS (
     FROM d_a JOIN st_a ON d_a.source_id IS NOT DISTINCT FROM st_a.source_id
 ),
 r_b AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(x) AS x, any_value(y) AS y
-    FROM points WHERE isfinite(x) AND isfinite(y) GROUP BY point_id
+    SELECT point_id, source_id, x AS x, y AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y)
 ), b_b AS (
     SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM r_b
 ), s_b AS (

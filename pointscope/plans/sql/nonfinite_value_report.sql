@@ -1,7 +1,7 @@
 -- Per source: readings and readings with null, NaN or infinite coordinates.
 WITH o AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(x) AS x, any_value(y) AS y, any_value(z) AS z
-    FROM points GROUP BY point_id
+    SELECT point_id, source_id, x, y, z
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points) WHERE k = 1
 )
 SELECT source_id, count(*) AS readings,
     count(*) FILTER (WHERE x IS NULL) AS x_null, count(*) FILTER (WHERE isnan(x)) AS x_nan, count(*) FILTER (WHERE isinf(x)) AS x_inf,

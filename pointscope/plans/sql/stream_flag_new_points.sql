@@ -1,7 +1,8 @@
 -- Readings from April on scored against per-source statistics of March readings.
 WITH r AS (
-    SELECT point_id, any_value(source_id) AS source_id, any_value(recorded_at) AS recorded_at, any_value(x) AS x, any_value(y) AS y
-    FROM points WHERE isfinite(x) AND isfinite(y) GROUP BY point_id
+    SELECT point_id, source_id, recorded_at AS recorded_at, x AS x, y AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y)
 ), t AS (
     SELECT * FROM r WHERE recorded_at < TIMESTAMP '2026-04-01 00:00:00'
 ), c AS (

@@ -1,7 +1,8 @@
 -- Flags within each (source, day taken) window on original units.
 WITH r AS (
-    SELECT point_id, any_value(source_id) AS source_id, CAST(any_value(recorded_at) AS DATE) AS day, any_value(x) AS x, any_value(y) AS y
-    FROM points WHERE isfinite(x) AND isfinite(y) GROUP BY point_id
+    SELECT point_id, source_id, CAST(recorded_at AS DATE) AS day, x AS x, y AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrived_at) AS k FROM points)
+    WHERE k = 1 AND isfinite(x) AND isfinite(y)
 ), c AS (
     SELECT source_id, day, avg(x) AS cx, avg(y) AS cy FROM r GROUP BY source_id, day
 ), d AS (

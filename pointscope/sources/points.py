@@ -21,24 +21,29 @@ def readings(
     keep: Sequence[str] = ("source_id",),
     id_col: str = "point_id",
     extra: Sequence[Column] = (),
+    time_col: str = "arrived_at",
 ) -> DataFrame:
-    """Usable readings: ``coords`` non-null and finite, one row per ``id_col``.
-
-    Repeats of a reading carry the same values, so any one of its rows represents it. The
-    filter runs before the de-duplication so unusable rows never reach the shuffle, and only
-    the needed columns are read from the scan. The de-duplication is a hash aggregation on
-    the id (partial aggregation first), which spreads evenly whatever the source skew.
-    ``extra`` adds aggregates over a reading's deliveries (for example its first arrival);
-    their input columns must be in ``points``.
+    """Usable readings: each ``id_col`` once, as its first delivery, kept when ``coords`` are
+    non-null and finite.
+
+    Repeats of a reading normally carry the same values; taking the earliest delivery makes
+    the choice deterministic even when they do not. The de-duplication is a hash aggregation
+    on the id with partial aggregation first (``min_by`` over a struct of the needed
+    columns), which spreads evenly whatever the source skew; only the needed columns are read
+    from the scan. ``extra`` adds aggregates over a reading's deliveries, such as its first
+    arrival.
     """
-    cols = [id_col, *keep, *coords]
+    values = [*keep, *coords]
+    packed = F.struct(*[F.col(c) for c in values])
+    cols = list(dict.fromkeys([id_col, time_col, *values]))
     if extra:
         cols = list(points.columns)
+    one = points.select(*cols).groupBy(id_col).agg(F.min_by(packed, F.col(time_col)).alias("__r"), *extra)
     cond = None
     for c in coords:
-        cond = is_finite(c) if cond is None else cond & is_finite(c)
-    usable = points.select(*cols).where(cond)
-    return usable.groupBy(id_col).agg(*[F.first(c).alias(c) for c in [*keep, *coords]], *extra)
+        cond = is_finite(f"__r.{c}") if cond is None else cond & is_finite(f"__r.{c}")
+    extra_names = [c for c in one.columns if c not in (id_col, "__r")]
+    return one.where(cond).select(id_col, *[F.col(f"__r.{c}").alias(c) for c in values], *extra_names)
 
 
 def first_deliveries(points: DataFrame, id_col: str = "point_id", time_col: str = "arrived_at") -> DataFrame:

@@ -121,7 +121,7 @@ def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     March (saved as a table first); resumes from its checkpoint after a stop."""
     home = stream_home(spark, "flag_new_points", data_dir)
     split = F.to_timestamp_ntz(F.lit(SPLIT))
-    pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "x", "y"])
+    pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
     train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
     model_path = f"{home}/model"
     write_table(source_model(train), model_path)

@@ -62,14 +62,25 @@ def _close(a, b, rel=1e-6, abs_tol=1e-12) -> bool:
     return a == b
 
 
+def _column_scales(rows) -> list[float]:
+    """Largest finite magnitude per column: a float is compared to within 1e-9 of its column's
+    scale, so values that are rounding noise around zero (a spread of equal points) match."""
+    scales = []
+    for col in zip(*rows) if rows else []:
+        mags = [abs(v) for v in col if isinstance(v, float) and math.isfinite(v)]
+        scales.append(max(mags) if mags else 0.0)
+    return scales
+
+
 def mismatches(spark_rows, duck_rows, limit: int = 5) -> list[str]:
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
     b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
     problems = []
     if len(a) != len(b):
         problems.append(f"row count {len(a)} != {len(b)}")
+    scales = _column_scales(b)
     for ra, rb in zip(a, b):
-        if not _close(ra, rb):
+        if not all(_close(x, y, abs_tol=max(1e-12, 1e-9 * sc)) for x, y, sc in zip(ra, rb, scales or [0.0] * len(ra))):
             problems.append(f"{ra} != {rb}")
             if len(problems) >= limit:
                 break
