@@ -45,7 +45,10 @@ def test_dedup_keeps_first_delivery_across_batches_and_restarts(spark, scratch):
     landing, home = os.path.join(scratch, "landing"), os.path.join(scratch, "home")
     # Made-up readings: id 1 is re-sent later, id 2 arrives twice in one file.
     _land(spark, landing, "b1", [_row(1, 7, 0, 1, 1), _row(2, 7, 1, 2, 2), _row(2, 7, 3, 2, 2)])
-    stream = lambda: table_stream(spark, landing, None).select("*")
+
+    def stream():
+        return table_stream(spark, landing, None)
+
     out = dedup_points_stream(spark, stream(), home)
     assert sorted((r.point_id, r.arrived_at) for r in out.collect()) == [
         (1, T0),
