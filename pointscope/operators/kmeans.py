@@ -31,13 +31,37 @@ def _features(df: DataFrame, cols: Sequence[str], out: str = "features") -> Data
     return df.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
 
 
+#: Rows per partition of a materialised training set (features only).
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def training_set(df: DataFrame) -> DataFrame:
+    """Materialise the rows an iterative fit passes over many times, spread over enough tasks.
+
+    After a shuffle, adaptive execution may coalesce a small result into one partition; an
+    iterative fit over it would then run on one core. The set is persisted, counted, and
+    re-spread (round robin) to at least the cluster's parallelism, or one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows, when it has fewer partitions than that.
+    """
+    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = data.count()
+    sc = df.sparkSession.sparkContext
+    target = max(sc.defaultParallelism, -(-rows // ROWS_PER_FIT_PARTITION))
+    if data.rdd.getNumPartitions() < target:
+        spread = data.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        data.unpersist()
+        data = spread
+    return data
+
+
 def fit_kmeans(
     df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4
 ) -> KMeansModel:
     """Fit MLlib k-means on ``cols`` (rows must be finite). Raises on empty input."""
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    data = _features(df.select(*cols), cols).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_set(_features(df.select(*cols), cols).select("features"))
     try:
         if data.isEmpty():
             raise ValueError("k-means needs at least one row")
@@ -130,7 +154,7 @@ def lloyd_kmeans(
     An update moves each centre to the mean of its rows; a centre with no rows stays. The
     result does not depend on partitioning or row order (up to floating-point summation).
     """
-    data = df.select(id_col, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_set(df.select(id_col, *cols))
     try:
         centres = hash_seed_centres(data, cols, id_col, k)
         if not centres:

@@ -1,4 +1,4 @@
-"""Approximate per-source summaries from mergeable sketches (HyperLogLog++ and quantile
+"""Approximate per-source summaries from mergeable sketches (DataSketches HLL and quantile
 summaries): one partial aggregation per task, so a source holding a large share of the rows
 costs no more than the others, and nothing is sorted or gathered per source."""
 
@@ -11,19 +11,25 @@ from pointscope.functions.numeric import normalize_zero
 from pointscope.plans.common import load_readings
 from pointscope.plans.outlier_jobs import source_residuals
 
-#: Relative standard deviation of the distinct-count sketch (error well inside 5 %).
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch's registers: relative standard error about 0.8 % once the sketch
+#: leaves its exact coupon-list mode (small sources are counted exactly).
+HLL_LG_K = 14
 #: Quantile sketch accuracy: rank error at most readings / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source: readings and an estimate of its distinct (x, y) pairs."""
+    """Per source: readings and an estimate of its distinct (x, y) pairs.
+
+    Each pair is reduced to a 64-bit hash (-0.0 counted as 0.0) and fed to a mergeable HLL
+    sketch, which stays an exact list of hash coupons for small sources.
+    """
     r = load_readings(spark, data_dir, persist=False)
-    pair = F.struct(normalize_zero("x").alias("x"), normalize_zero("y").alias("y"))
-    return r.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_pairs")
+    pair = F.xxhash64(normalize_zero("x"), normalize_zero("y"))
+    agg = r.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.hll_sketch_agg(pair, HLL_LG_K).alias("__sketch")
     )
+    return agg.select("source_id", "readings", F.hll_sketch_estimate("__sketch").alias("distinct_pairs"))
 
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
