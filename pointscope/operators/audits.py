@@ -31,20 +31,27 @@ def redelivered(
     """Ids with more than one row: row count, distinct arrivals, first/last arrival and whether
     every row carries the same values (null equals null and NaN equals NaN).
 
-    "Same values" compares the smallest and the largest value tuple of the id; they are
-    equal exactly when all tuples are, and both are partial aggregates.
+    A column agrees on all rows when it is null on every row, or non-null on every row with
+    equal smallest and largest value (Spark orders NaN as one value). All parts are
+    fixed-width aggregates, so the audit is a hash aggregation.
     """
-    packed = F.struct(*[F.col(c) for c in value_cols])
-    agg = points.groupBy(id_col).agg(
+    aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(time_col).alias("arrivals"),
         F.min(time_col).alias("first_arrived_at"),
         F.max(time_col).alias("last_arrived_at"),
-        F.min(packed).alias("__lo"),
-        F.max(packed).alias("__hi"),
-    )
+    ]
+    for c in value_cols:
+        aggs += [F.count(c).alias(f"__n_{c}"), F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}")]
+    agg = points.groupBy(id_col).agg(*aggs)
+    same = None
+    for c in value_cols:
+        agree = (F.col(f"__n_{c}") == 0) | (
+            (F.col(f"__n_{c}") == F.col("rows")) & F.col(f"__lo_{c}").eqNullSafe(F.col(f"__hi_{c}"))
+        )
+        same = agree if same is None else same & agree
     return agg.where(F.col("rows") > 1).select(
-        id_col, "rows", "arrivals", "first_arrived_at", "last_arrived_at", F.col("__lo").eqNullSafe(F.col("__hi")).alias("same_values")
+        id_col, "rows", "arrivals", "first_arrived_at", "last_arrived_at", same.alias("same_values")
     )
 
 

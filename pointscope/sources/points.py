@@ -28,38 +28,37 @@ def readings(
 
     Repeats of a reading normally carry the same values; taking the earliest delivery makes
     the choice deterministic even when they do not. The de-duplication is a hash aggregation
-    on the id with partial aggregation first (``min_by`` over a struct of the needed
-    columns), which spreads evenly whatever the source skew; only the needed columns are read
-    from the scan. ``extra`` adds aggregates over a reading's deliveries, such as its first
-    arrival.
+    on the id with partial aggregation first, which spreads evenly whatever the source skew;
+    only the needed columns are read from the scan. ``extra`` adds aggregates over a
+    reading's deliveries, such as its first arrival.
     """
     values = [*keep, *coords]
-    packed = F.struct(*[F.col(c) for c in values])
     cols = list(dict.fromkeys([id_col, time_col, *values]))
     if extra:
         cols = list(points.columns)
-    one = points.select(*cols).groupBy(id_col).agg(F.min_by(packed, F.col(time_col)).alias("__r"), *extra)
+    one = points.select(*cols).groupBy(id_col).agg(*_first_values(values, time_col), *extra)
     cond = None
     for c in coords:
-        cond = is_finite(f"__r.{c}") if cond is None else cond & is_finite(f"__r.{c}")
-    extra_names = [c for c in one.columns if c not in (id_col, "__r")]
-    return one.where(cond).select(id_col, *[F.col(f"__r.{c}").alias(c) for c in values], *extra_names)
+        cond = is_finite(c) if cond is None else cond & is_finite(c)
+    return one.where(cond)
+
+
+def _first_values(cols: Sequence[str], time_col: str) -> list[Column]:
+    """``min_by(c, time)`` per column: each column's value on the earliest row.
+
+    Separate fixed-width aggregates (rather than one over a struct) let Spark use a hash
+    aggregation instead of sorting every row by id. Rows tied on the time are exact copies,
+    so the columns come from one delivery.
+    """
+    return [F.min_by(F.col(c), F.col(time_col)).alias(c) for c in cols]
 
 
 def first_deliveries(points: DataFrame, id_col: str = "point_id", time_col: str = "arrived_at") -> DataFrame:
     """One row per id: the delivery with the earliest ``time_col`` (all columns kept).
 
-    ``min_by`` over a struct of the other columns is a partial aggregate, so no reading's
-    rows have to be sorted or gathered into one place.
+    A hash aggregation with partial aggregation in every task, so no reading's rows have to
+    be sorted or gathered into one place.
     """
     others = [c for c in points.columns if c not in (id_col, time_col)]
-    packed = F.struct(*[F.col(c) for c in others])
-    agg = points.groupBy(id_col).agg(
-        F.min(time_col).alias(time_col), F.min_by(packed, F.col(time_col)).alias("__row")
-    )
-    return agg.select(
-        *[
-            F.col(id_col) if c == id_col else F.col(time_col) if c == time_col else F.col(f"__row.{c}")
-            for c in points.columns
-        ]
-    )
+    agg = points.groupBy(id_col).agg(F.min(time_col).alias(time_col), *_first_values(others, time_col))
+    return agg.select(*points.columns)
