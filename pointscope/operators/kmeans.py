@@ -76,9 +76,24 @@ def model_centres(model: KMeansModel) -> list[list[float]]:
 
 
 def kmeans_cluster(
-    df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, out: str = "cluster"
-) -> tuple[DataFrame, KMeansModel]:
-    """Fit MLlib k-means and add each row's cluster label (``int``); returns the model too."""
+    df: DataFrame,
+    cols: Sequence[str],
+    k: int,
+    seed: int = 42,
+    out: str = "cluster",
+    method: str = "mllib",
+    id_col: str = "point_id",
+    steps: int = 5,
+):
+    """Fit k-means and add each row's cluster label (``int``); returns the model too.
+
+    ``method="mllib"`` fits MLlib k-means (the model is returned); ``method="lloyd"`` runs the
+    reproducible variant, which needs ``id_col``, and returns its list of centres.
+    """
+    if method == "lloyd":
+        return lloyd_kmeans(df, cols, k, steps=steps, id_col=id_col, out=out)
+    if method != "mllib":
+        raise ValueError(f"unknown k-means method {method!r}")
     model = fit_kmeans(df, cols, k, seed)
     labelled = model.setPredictionCol(out).transform(_features(df, cols))
     return labelled.drop("features").withColumn(out, F.col(out).cast("int")), model

@@ -33,7 +33,7 @@ EDGE_SCHEMA = StructType(
 DEFAULT_BUCKET_EDGES = 2_000_000
 
 
-def centroid_edges(centroids: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
+def centroid_distances(centroids: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """Every unordered pair ``a < b`` of centroid ids with the squared distance ``d2``.
 
     A self-join on ``a < b``; the right side is broadcast after its row count is checked.
@@ -191,12 +191,12 @@ def cut_groups(tree: DataFrame, vertices: DataFrame, id_col: str, ns: Sequence[i
 
 def single_link(centroids: DataFrame, id_col: str, cols: Sequence[str], n: int) -> DataFrame:
     """Single-linkage groups of centroids: ``(id_col, group_id)`` with ``min(n, m)`` groups."""
-    tree = minimum_spanning_forest(centroid_edges(centroids, id_col, cols))
+    tree = minimum_spanning_forest(centroid_distances(centroids, id_col, cols))
     groups = cut_groups(tree, centroids.select(id_col), id_col, [n])
     return groups.select(F.col("id").alias(id_col), "group_id")
 
 
-def relabel(df: DataFrame, mapping: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+def relabel_clusters(df: DataFrame, mapping: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """Give every row its key's group through a size-checked broadcast join; a row whose key
     has no group (such as a null key) gets a null group."""
     return join_summary(df, mapping, [key], how="left", rows=rows)

@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointscope.operators.kmeans import kmeans_cluster, lloyd_kmeans
-from pointscope.operators.linkage import relabel, single_link
+from pointscope.operators.kmeans import kmeans_cluster
+from pointscope.operators.linkage import relabel_clusters, single_link
 from pointscope.operators.outliers import cluster_centroids, flag_outliers
 from pointscope.operators.scaling import Bounds, min_max_scale
 
@@ -43,12 +43,7 @@ def cluster_points(
     """Scale ``cols`` and label each row with a fine k-means cluster (persisted for reuse)."""
     scaled_df, bounds = min_max_scale(df, cols, suffix=suffix)
     scols = [f"{c}{suffix}" for c in cols]
-    if method == "mllib":
-        labelled, _ = kmeans_cluster(scaled_df, scols, k, seed)
-    elif method == "lloyd":
-        labelled, _ = lloyd_kmeans(scaled_df, scols, k, steps=lloyd_steps, id_col=id_col)
-    else:
-        raise ValueError(f"unknown k-means method {method!r}")
+    labelled, _ = kmeans_cluster(scaled_df, scols, k, seed, method=method, id_col=id_col, steps=lloyd_steps)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     return ClusteredPoints(labelled, bounds, scols, k)
 
@@ -58,7 +53,7 @@ def link_clusters(cp: ClusteredPoints, n_groups: int = 5) -> ClusteredPoints:
     means = cluster_centroids(cp.points, cp.scaled_cols, ["cluster"], count_col=None, suffix="")
     mapping = single_link(means, "cluster", cp.scaled_cols, n_groups)
     mapping = mapping.select(F.col("cluster").cast("int").alias("cluster"), "group_id")
-    grouped = relabel(cp.points, mapping, "cluster", rows=cp.clusters)
+    grouped = relabel_clusters(cp.points, mapping, "cluster", rows=cp.clusters)
     return ClusteredPoints(grouped, cp.bounds, cp.scaled_cols, cp.clusters)
 
 

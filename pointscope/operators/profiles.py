@@ -43,7 +43,7 @@ def equal_width_histogram(
     return out.select(*by, "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
-def grid_counts(
+def scatter_grid(
     df: DataFrame, x: str, y: str, labels: Sequence[str] = (), bins: int = 20, count_col: str = "points"
 ) -> DataFrame:
     """Counts per occupied cell of a ``bins x bins`` grid over scaled ``x`` and ``y`` in [0, 1].
@@ -54,3 +54,10 @@ def grid_counts(
     return df.groupBy(
         bin_index(x, 0.0, 1.0, bins).alias("x_bin"), bin_index(y, 0.0, 1.0, bins).alias("y_bin"), *labels
     ).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def residual_histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str], bins: int = 100) -> DataFrame:
+    """Equal-width histogram of squared distances to cluster centroids (the distance plot's data)."""
+    from pointscope.operators.outliers import centroid_residuals
+
+    return equal_width_histogram(centroid_residuals(df, cols, by), "d2", bins)

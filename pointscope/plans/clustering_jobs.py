@@ -17,7 +17,7 @@ from pointscope.operators.kmeans import (
 )
 from pointscope.operators.outliers import cluster_centroids, flag_outliers
 from pointscope.operators.pipeline import cluster_points, link_clusters
-from pointscope.operators.profiles import grid_counts
+from pointscope.operators import profiles
 from pointscope.operators.scaling import Bounds, min_max_scale
 from pointscope.plans.common import (
     FINE_CLUSTERS,
@@ -109,7 +109,7 @@ def group_centroids_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per 20 x 20 cell and single-linkage group."""
     g = cluster_groups_report(spark, data_dir)
-    return grid_counts(g, "x", "y", ["group_id"], GRID_BINS)
+    return profiles.scatter_grid(g, "x", "y", ["group_id"], GRID_BINS)
 
 
 def bisect_reduce_report(spark: SparkSession, data_dir: str) -> DataFrame:

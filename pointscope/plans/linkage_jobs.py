@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscope.operators.kmeans import bisect_centroids as bisect
-from pointscope.operators.linkage import centroid_edges, cut_groups, merge_sequence, minimum_spanning_forest, relabel
+from pointscope.operators.linkage import centroid_distances, cut_groups, merge_sequence, minimum_spanning_forest, relabel_clusters
 from pointscope.operators.outliers import cluster_centroids
 from pointscope.plans.common import KMEANS_SEED, MERGED_GROUPS, scaled_readings
 from pointscope.runtime import Summary
@@ -24,14 +24,14 @@ def _source_centroids(spark: SparkSession, data_dir: str, include_null: bool = F
 
 def _source_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Summary, DataFrame]:
     s, cent = _source_centroids(spark, data_dir)
-    tree = minimum_spanning_forest(centroid_edges(cent.df, "source_id", SCALED))
+    tree = minimum_spanning_forest(centroid_distances(cent.df, "source_id", SCALED))
     return s, cent, tree
 
 
 def centroid_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared distance between every pair of source centroids (the linkage edge list)."""
     _, cent = _source_centroids(spark, data_dir)
-    return centroid_edges(cent.df, "source_id", SCALED)
+    return centroid_distances(cent.df, "source_id", SCALED)
 
 
 def single_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def relabel_points_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its source's single-linkage group (null for a null source)."""
     s, cent, tree = _source_tree(spark, data_dir)
     g = cut_groups(tree, cent.df, "source_id", [MERGED_GROUPS]).select(F.col("id").alias("source_id"), "group_id")
-    return relabel(s.select("point_id", "source_id"), g, "source_id", rows=cent.rows).select(
+    return relabel_clusters(s.select("point_id", "source_id"), g, "source_id", rows=cent.rows).select(
         "point_id", "source_id", "group_id"
     )
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.operators.profiles import equal_width_histogram, grid_counts
+from pointscope.operators import profiles
+from pointscope.operators.profiles import equal_width_histogram
 from pointscope.plans.common import GRID_BINS, HISTOGRAM_BINS, scaled_readings
 from pointscope.plans.outlier_jobs import source_flags, source_residuals
 
@@ -23,10 +24,10 @@ def histogram_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per cell of a 20 x 20 grid over scaled x and y, per source."""
     s, _ = scaled_readings(spark, data_dir)
-    return grid_counts(s, "x_s", "y_s", ["source_id"], GRID_BINS)
+    return profiles.scatter_grid(s, "x_s", "y_s", ["source_id"], GRID_BINS)
 
 
 def grid_by_outlier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per 20 x 20 cell, split by the 5-deviation source flag."""
     f = source_flags(spark, data_dir)
-    return grid_counts(f, "x_s", "y_s", ["outlier"], GRID_BINS)
+    return profiles.scatter_grid(f, "x_s", "y_s", ["outlier"], GRID_BINS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pointscope.operators.cleaning import drop_incomplete
 from pointscope.operators.kmeans import bisect_centroids, kmeans_cluster
-from pointscope.operators.linkage import centroid_edges, cut_groups, minimum_spanning_forest
+from pointscope.operators.linkage import centroid_distances, cut_groups, minimum_spanning_forest
 from pointscope.operators.outliers import flag_outliers
 from pointscope.operators.profiles import equal_width_histogram
 from pointscope.operators.scaling import min_max_scale, min_max_unscale
@@ -53,7 +53,7 @@ def test_kmeans_finds_three_blobs(spark):
 
 def _linkage_groups(spark, xs, n):
     cent = spark.createDataFrame([(i, float(x), 0.0) for i, x in enumerate(xs)], "cluster long, x double, y double")
-    tree = minimum_spanning_forest(centroid_edges(cent, "cluster", ["x", "y"]))
+    tree = minimum_spanning_forest(centroid_distances(cent, "cluster", ["x", "y"]))
     g = cut_groups(tree, cent, "cluster", [n]).orderBy("id").collect()
     return [r.group_id for r in g]
 
@@ -61,7 +61,7 @@ def _linkage_groups(spark, xs, n):
 def test_single_linkage_not_complete_linkage(spark):
     xs = [0, 10, 21, 33, 46, 65, 200]
     cent = spark.createDataFrame([(i, float(x), 0.0) for i, x in enumerate(xs)], "cluster long, x double, y double")
-    assert centroid_edges(cent, "cluster", ["x", "y"]).count() == 21
+    assert centroid_distances(cent, "cluster", ["x", "y"]).count() == 21
     assert _linkage_groups(spark, xs, 3) == [0, 0, 0, 0, 0, 1, 2]
     assert _linkage_groups(spark, xs, 1) == [0] * 7
     assert _linkage_groups(spark, xs, 7) == list(range(7))
