@@ -20,6 +20,7 @@ from pointscope.operators.kmeans import kmeans_cluster
 from pointscope.operators.linkage import relabel_clusters, single_link
 from pointscope.operators.outliers import cluster_centroids, flag_outliers
 from pointscope.operators.scaling import Bounds, min_max_scale
+from pointscope.runtime import Summary
 
 
 @dataclass
@@ -50,8 +51,8 @@ def cluster_points(
 
 def link_clusters(cp: ClusteredPoints, n_groups: int = 5) -> ClusteredPoints:
     """Add ``group_id``: single linkage of the clusters' means into ``min(n_groups, m)`` groups."""
-    means = cluster_centroids(cp.points, cp.scaled_cols, ["cluster"], count_col=None, suffix="")
-    mapping = single_link(means, "cluster", cp.scaled_cols, n_groups)
+    means = Summary(cluster_centroids(cp.points, cp.scaled_cols, ["cluster"], count_col=None, suffix=""))
+    mapping = single_link(means.df, "cluster", cp.scaled_cols, n_groups)
     mapping = mapping.select(F.col("cluster").cast("int").alias("cluster"), "group_id")
     grouped = relabel_clusters(cp.points, mapping, "cluster", rows=cp.clusters)
     return ClusteredPoints(grouped, cp.bounds, cp.scaled_cols, cp.clusters)

@@ -11,7 +11,7 @@ from pointscope.functions.numeric import is_finite
 from pointscope.operators.pipeline import cluster_points, link_clusters
 from pointscope.operators.outliers import flag_outliers
 from pointscope.plans.common import FINE_CLUSTERS, KMEANS_SEED, MERGED_GROUPS, OUTLIER_STDEV, load_readings
-from pointscope.runtime import filter_computed, fresh_path, work_path
+from pointscope.runtime import filter_computed, fresh_path, source_home, work_path
 from pointscope.sources.csv import (
     first_file_deliveries,
     parse_csv_lines,
@@ -145,7 +145,7 @@ def ingest_csv_lines(lines: DataFrame, table_path: str, quarantine_path: str) ->
 def csv_ingest_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Landed CSV lines turned into a typed point table, each file once (see
     :func:`ingest_csv_lines`); malformed lines are quarantined beside it."""
-    out = out_path or work_path(spark, "csv_ingest")
+    out = out_path or source_home(spark, "csv_ingest", data_dir)
     return ingest_csv_lines(_lines(spark, data_dir), f"{out}/points", f"{out}/quarantine")
 
 

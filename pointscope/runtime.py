@@ -14,6 +14,7 @@ Every multi-pass job in the package needs two things from the session:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def source_home(spark: SparkSession, name: str, source: str) -> str:
+    """Work folder of an incremental job over one source folder (its tables and checkpoints).
+
+    Keyed by the source, so the same job over two folders never mixes their progress.
+    """
+    tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, name, tag)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder (for one run's scratch output)."""
     return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pointscope.runtime import work_path
+from pointscope.runtime import source_home
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,8 +21,7 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Work folder of one stream over one source: its checkpoints and output tables."""
-    tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return source_home(spark, f"streams/{name}", source)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
