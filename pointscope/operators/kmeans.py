@@ -114,7 +114,6 @@ def assign_nearest(
     broadcast limit.
     """
     import numpy as np
-    import pandas as pd
 
     cols = list(cols)
     if not centres:

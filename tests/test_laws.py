@@ -9,7 +9,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from pointscope.plans import clustering_jobs, csv_jobs, exploration_jobs, linkage_jobs, outlier_jobs, sketch_jobs
 from pointscope.streaming import jobs as stream_jobs
