@@ -7,7 +7,7 @@ On a cluster, ship the package and submit this file::
     spark-submit --py-files pointscope.zip --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
         pointscope/__main__.py outlier_report_points /data/feed /data/out/report
 
-``--list`` prints the available jobs.
+The output path must not exist yet. ``--list`` prints the available jobs.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"pointscope-{args.job}").getOrCreate()
-    table[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    table[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

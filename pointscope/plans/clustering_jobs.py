@@ -137,10 +137,8 @@ def kmeans_score_new_points(
     train, train_bounds = min_max_scale(r.where(F.col("recorded_at") < cut), ["x", "y"], suffix="_s")
     model = fit_kmeans(train, SCALED, FINE_CLUSTERS, KMEANS_SEED)
     path = model_path or work_path(spark, "kmeans_score_new_points")
-    write_table(centres_frame(spark, model_centres(model), SCALED), f"{path}/centres")
-    write_table(train_bounds.to_frame(spark), f"{path}/bounds")
-    saved_centres = centres_from_frame(spark.read.parquet(f"{path}/centres"), SCALED)
-    saved_bounds = Bounds.from_frame(spark.read.parquet(f"{path}/bounds"))
+    saved_centres = centres_from_frame(write_table(centres_frame(spark, model_centres(model), SCALED), f"{path}/centres"), SCALED)
+    saved_bounds = Bounds.from_frame(write_table(train_bounds.to_frame(spark), f"{path}/bounds"))
     later, _ = min_max_scale(r.where(F.col("recorded_at") >= cut), ["x", "y"], bounds=saved_bounds, suffix="_s")
     scored = assign_nearest(later.select("point_id", *SCALED), SCALED, saved_centres, d2_col="d2", centre_cols=["cx", "cy"])
     return scored.select("point_id", "cluster", "cx", "cy", "d2")

@@ -55,8 +55,9 @@ def duplicate_coordinates_report(spark: SparkSession, data_dir: str) -> DataFram
 def points_ingest_clean(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Land the feed: first delivery of each reading, unusable ones quarantined with a reason.
 
-    Writes ``<out>/clean`` (returned) and ``<out>/quarantine`` (``point_id``, ``reason``),
-    both replacing an earlier run, so reruns give the same tables.
+    Writes new versions of ``<out>/clean`` (returned) and ``<out>/quarantine`` (``point_id``,
+    ``reason``); a rerun's versions replace the earlier ones for readers and hold the same
+    rows.
     """
     out = out_path or work_path(spark, "points_ingest_clean")
     first = first_deliveries(points_table(spark, data_dir, POINT_COLUMNS)).withColumn("__reason", quarantine_reason())

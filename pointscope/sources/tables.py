@@ -1,10 +1,19 @@
-"""Named parquet tables in a folder, and table writes that replace an earlier run."""
+"""Named parquet tables in a folder, and versioned table writes.
+
+Jobs never delete what an earlier run wrote. A job that "replaces" its table writes a new
+version folder (``<table>/version=<UTC time>-<random>``) and returns it; readers take the
+newest version with :func:`read_latest`. Old versions stay until an operator's own retention
+policy removes them.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(
@@ -15,14 +24,27 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def new_version() -> str:
+    """A version name that sorts by creation time and never repeats."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing an earlier run, and read it back.
+    """Write ``df`` as a new version of the table at ``path`` and return that version.
 
-    Reading the written table back cuts the lineage: later stages start from reliable files
-    rather than recomputing the plan.
+    Reading the written version back cuts the lineage: later stages start from reliable
+    files rather than recomputing the plan. Nothing already at ``path`` is touched.
     """
-    writer = df.write.mode("overwrite")
+    target = f"{path.rstrip('/')}/version={new_version()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_table`."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version")

@@ -15,7 +15,7 @@ from pointscope.runtime import join_summary
 from pointscope.sources.points import readings
 from pointscope.sources.tables import read_table, write_table
 from pointscope.streaming.feed import run_until_caught_up, stream_home, table_stream
-from pointscope.streaming.state import first_delivery_writer, window_revision_writer
+from pointscope.streaming.state import current_window_flags, first_delivery_writer, window_revision_writer
 
 SPLIT = "2026-04-01 00:00:00"
 
@@ -46,11 +46,15 @@ def running_bounds_stream(spark: SparkSession, landed: DataFrame, home: str) ->
     )
     sink = f"{home}/bounds"
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        # Each batch appends the complete table (one row per source) under its batch id; a
+        # replayed batch appends identical rows, which the reader collapses.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-    run_until_caught_up(agg.writeStream.outputMode("complete").foreachBatch(replace), f"{home}/bounds_checkpoint")
-    return spark.read.parquet(sink)
+    run_until_caught_up(agg.writeStream.outputMode("complete").foreachBatch(snapshot), f"{home}/bounds_checkpoint")
+    snapshots = spark.read.parquet(sink)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id").distinct()
 
 
 def stream_running_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def stream_windowed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     home = stream_home(spark, "windowed_outliers", data_dir)
     writer = window_revision_writer(f"{home}/points", f"{home}/flags", _window_flags)
     run_until_caught_up(table_stream(spark, data_dir, "points").writeStream.foreachBatch(writer), f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/flags").select("point_id", "source_id", "day", "d2", "outlier")
+    return current_window_flags(spark, f"{home}/flags").select("point_id", "source_id", "day", "d2", "outlier")
 
 
 def source_model(train: DataFrame) -> DataFrame:
@@ -123,9 +127,7 @@ def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     split = F.to_timestamp_ntz(F.lit(SPLIT))
     pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
     train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
-    model_path = f"{home}/model"
-    write_table(source_model(train), model_path)
-    model = spark.read.parquet(model_path)
+    model = write_table(source_model(train), f"{home}/model")
     if model.count() > 1_000_000:
         raise ValueError("per-source model too large to broadcast")
     landed = dedup_points_stream(spark, table_stream(spark, data_dir, "points"), f"{home}/landing")

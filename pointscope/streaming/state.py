@@ -52,12 +52,12 @@ def first_delivery_writer(sink: str, horizon_days: int = 7) -> Callable[[DataFra
 def window_revision_writer(
     readings_sink: str, flags_sink: str, recompute: Callable[[DataFrame], DataFrame], horizon_days: int = 7
 ) -> Callable[[DataFrame, int], None]:
-    """Land first deliveries, then recompute every window touched by the batch.
+    """Land first deliveries, then recompute every day the batch touched.
 
     ``recompute`` takes all landed readings of the touched days and returns their flags with
-    a ``day`` column; those day partitions of ``flags_sink`` are replaced (dynamic partition
-    overwrite), so late readings revise their window and a re-run batch rewrites the same
-    partitions.
+    a ``day`` column. They are appended under the batch id, partitioned by day; the current
+    flags of a day are those of the last batch that touched it (:func:`current_window_flags`).
+    A late reading thus revises its window, and nothing written earlier is deleted.
     """
     land = first_delivery_writer(readings_sink, horizon_days)
 
@@ -67,12 +67,16 @@ def window_revision_writer(
         days = batch.select(F.to_date("recorded_at").alias("day")).distinct()
         landed = spark.read.parquet(readings_sink).withColumn("day", F.to_date("recorded_at"))
         touched = landed.join(F.broadcast(days), "day", "left_semi")
-        flags = recompute(touched)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            flags.write.mode("overwrite").partitionBy("day").parquet(flags_sink)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        flags = recompute(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        flags.write.mode("append").partitionBy("day").parquet(flags_sink)
 
     return write
+
+
+def current_window_flags(spark, flags_sink: str) -> DataFrame:
+    """The newest flags of every day: rows of the last batch that recomputed that day (a
+    replayed batch wrote identical rows, so one copy per reading is kept)."""
+    flags = spark.read.parquet(flags_sink)
+    last = flags.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    current = flags.join(last, ["day", "batch_id"], "left_semi")
+    return current.dropDuplicates(["point_id"]).drop("batch_id").withColumn("day", F.col("day").cast("date"))

@@ -7,7 +7,7 @@ import os
 
 from pointscope.streaming.feed import run_until_caught_up, table_stream
 from pointscope.streaming.jobs import dedup_points_stream
-from pointscope.streaming.state import window_revision_writer
+from pointscope.streaming.state import current_window_flags, window_revision_writer
 from pointscope.streaming.jobs import _window_flags
 
 SCHEMA = "point_id long, source_id long, recorded_at timestamp_ntz, arrived_at timestamp_ntz, x double, y double, z double"
@@ -69,7 +69,7 @@ def test_late_reading_revises_its_window(spark, scratch):
 
     def run():
         run_until_caught_up(table_stream(spark, landing, None).writeStream.foreachBatch(writer), os.path.join(home, "ckpt"))
-        return {r.point_id: r.outlier for r in spark.read.parquet(os.path.join(home, "flags")).collect()}
+        return {r.point_id: r.outlier for r in current_window_flags(spark, os.path.join(home, "flags")).collect()}
 
     first = run()
     assert first[100] == 1
