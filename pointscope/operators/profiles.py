@@ -21,25 +21,32 @@ def equal_width_histogram(
 
     One row per group and bin ``0 .. bins-1``, empty bins included: ``bin``, ``lower``,
     ``upper`` and ``count``. The maximum lands in the last bin; a zero range puts every value
-    in bin 0. The counting is one aggregation by ``(group, bin)``; the grid of all bins is
-    built from the per-group bounds, which have one row per group.
+    in bin 0. The counting is one aggregation by ``(group, bin)``; the full set of bins is
+    generated from the per-group bounds (one row per group, each expanded into ``bins`` rows),
+    so no join against the points is needed beyond the size-checked bounds lookup.
     """
     by = list(by)
-    rng = Summary(df.groupBy(*by).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi")))
-    binned = rng.join_to(df.select(*by, value), by) if by else df.select(value).crossJoin(F.broadcast(rng.df))
+    if by:
+        rng = Summary(df.groupBy(*by).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi")))
+        binned = rng.join_to(df.select(*by, value), by)
+        bounds, groups = rng.df, rng.rows
+    else:
+        row = df.agg(F.min(value).alias("__lo"), F.max(value).alias("__hi")).first()
+        binned = df.select(value, F.lit(row["__lo"]).cast("double").alias("__lo"), F.lit(row["__hi"]).cast("double").alias("__hi"))
+        bounds = df.sparkSession.createDataFrame([(row["__lo"], row["__hi"])], "__lo double, __hi double")
+        groups = 1
     counts = binned.groupBy(*by, bin_index(value, F.col("__lo"), F.col("__hi"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    grid = rng.df.crossJoin(F.broadcast(df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
-    grid = grid.select(
+    grid = bounds.select(*by, "__lo", "__hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
         *by,
         "bin",
         (F.col("__lo") + F.col("bin") * width).alias("lower"),
         (F.col("__lo") + (F.col("bin") + 1) * width).alias("upper"),
     )
     keys = [*by, "bin"]
-    out = join_summary(grid, counts, keys, how="left", rows=rng.rows * bins)
+    out = join_summary(grid, counts, keys, how="left", rows=groups * bins)
     return out.select(*by, "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
