@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pointscope.runtime import join_summary
 from pointscope.sources.points import first_deliveries
 
 
@@ -66,7 +67,7 @@ def window_revision_writer(
         land(batch, batch_id)
         days = batch.select(F.to_date("recorded_at").alias("day")).distinct()
         landed = spark.read.parquet(readings_sink).withColumn("day", F.to_date("recorded_at"))
-        touched = landed.join(F.broadcast(days), "day", "left_semi")
+        touched = join_summary(landed, days, ["day"], how="left_semi")
         flags = recompute(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
         flags.write.mode("append").partitionBy("day").parquet(flags_sink)
 
