@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.functions.numeric import squared_distance
-from pointscope.runtime import Summary
+from pointscope.runtime import Summary, join_summary
 
 #: Relative spread below which a cluster is treated as having no spread at all.
 MIN_RELATIVE_SPREAD = 1e-9
@@ -42,15 +42,25 @@ def cluster_centroids(
 
 
 def centroid_residuals(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str], d2_col: str = "d2", keep_centroid: bool = False
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str],
+    d2_col: str = "d2",
+    keep_centroid: bool = False,
+    centroids: Summary | None = None,
 ) -> DataFrame:
     """Add ``d2``: squared distance from each row to the mean of its cluster (itself included).
 
     The centroids are computed once, materialised, counted and joined back (broadcast when
-    within the row limit). A null cluster key is a cluster of its own.
+    within the row limit). A null cluster key is a cluster of its own. ``centroids`` reuses
+    means already computed over the same rows (columns ``by`` and ``cols``).
     """
-    cent = Summary(cluster_centroids(df, cols, by, count_col=None, suffix="__c"))
-    joined = cent.join_to(df, list(by))
+    if centroids is None:
+        cent = Summary(cluster_centroids(df, cols, by, count_col=None, suffix="__c"))
+        joined = cent.join_to(df, list(by))
+    else:
+        means = centroids.df.select(*by, *[F.col(c).alias(f"{c}__c") for c in cols])
+        joined = join_summary(df, means, list(by), rows=centroids.rows)
     out = joined.withColumn(d2_col, squared_distance(list(cols), [f"{c}__c" for c in cols]))
     if not keep_centroid:
         out = out.drop(*[f"{c}__c" for c in cols])
@@ -72,9 +82,11 @@ def outlier_flag(d2: Column, mean: Column, std: Column, n_stdev: float) -> Colum
     return F.when((d2 > threshold) & (std > F.lit(MIN_RELATIVE_SPREAD) * mean), F.lit(1)).otherwise(F.lit(0))
 
 
-def with_residual_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str], d2_col: str = "d2") -> DataFrame:
+def with_residual_stats(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str], d2_col: str = "d2", centroids: Summary | None = None
+) -> DataFrame:
     """Rows with ``d2`` plus their cluster's ``readings``, ``mean_d2`` and ``std_d2``."""
-    res = centroid_residuals(df, cols, by, d2_col)
+    res = centroid_residuals(df, cols, by, d2_col, centroids=centroids)
     stats = Summary(residual_stats(res, by, d2_col))
     return stats.join_to(res, list(by))
 
@@ -85,9 +97,13 @@ def flag_outliers(
     by: Sequence[str],
     n_stdev: float = 5.0,
     d2_col: str = "d2",
+    centroids: Summary | None = None,
 ) -> DataFrame:
-    """Add ``d2``, ``threshold`` and ``outlier`` to every row; all rows are kept."""
-    st = with_residual_stats(df, cols, by, d2_col)
+    """Add ``d2``, ``threshold`` and ``outlier`` to every row; all rows are kept.
+
+    ``centroids`` reuses per-cluster means already computed over the same rows.
+    """
+    st = with_residual_stats(df, cols, by, d2_col, centroids=centroids)
     return st.withColumns(
         {
             "threshold": F.col("mean_d2") + F.lit(float(n_stdev)) * F.col("std_d2"),

@@ -29,6 +29,7 @@ class ClusteredPoints:
     bounds: Bounds
     scaled_cols: list[str]
     clusters: int
+    means: Summary | None = None  # per-cluster means of the scaled columns, once computed
 
 
 def cluster_points(
@@ -55,7 +56,7 @@ def link_clusters(cp: ClusteredPoints, n_groups: int = 5) -> ClusteredPoints:
     mapping = single_link(means.df, "cluster", cp.scaled_cols, n_groups)
     mapping = mapping.select(F.col("cluster").cast("int").alias("cluster"), "group_id")
     grouped = relabel_clusters(cp.points, mapping, "cluster", rows=cp.clusters)
-    return ClusteredPoints(grouped, cp.bounds, cp.scaled_cols, cp.clusters)
+    return ClusteredPoints(grouped, cp.bounds, cp.scaled_cols, cp.clusters, means)
 
 
 def outlier_report(
@@ -74,5 +75,5 @@ def outlier_report(
     Returns the scaling bounds too, so callers can restore units of scaled columns.
     """
     cp = link_clusters(cluster_points(df, cols, k, method, id_col, seed), n_groups)
-    flagged = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], n_stdev)
+    flagged = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], n_stdev, centroids=cp.means)
     return flagged, cp.bounds

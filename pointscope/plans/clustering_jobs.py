@@ -52,7 +52,7 @@ def kmeans_lloyd_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     r = load_readings(spark, data_dir)
     cp = link_clusters(cluster_points(r, ["x", "y"], FINE_CLUSTERS, method, seed=KMEANS_SEED), MERGED_GROUPS)
-    return flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV)
+    return flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV, centroids=cp.means)
 
 
 def outlier_report_points(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

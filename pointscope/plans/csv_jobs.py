@@ -156,6 +156,6 @@ def outlier_report_csv(spark: SparkSession, data_dir: str, out_path: str | None
     parsed = parse_csv_lines(first.select("file_name", "line_no", "line"), keep=["file_name", "line_no"])
     kept = filter_computed(parsed, is_finite("_c0") & is_finite("_c1")).persist()
     cp = link_clusters(cluster_points(kept, ["_c0", "_c1"], FINE_CLUSTERS, "mllib", seed=KMEANS_SEED), MERGED_GROUPS)
-    f = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV)
+    f = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV, centroids=cp.means)
     result = f.select("file_name", "line_no", "_c0", "_c1", "cluster", "group_id", "outlier")
     return write_table(result, out_path or work_path(spark, "outlier_report_csv"))
