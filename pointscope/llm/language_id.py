@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from pointscope.llm.sampling import sample_per_class
 
@@ -92,7 +92,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     lang: str = "lang",
-    sample_per_language: int = 1000,
+    sample_per_language: int = 500,
     clusters: int = 4,
     tolerance: float = 0.5,
 ) -> LanguageModel:
@@ -103,18 +103,18 @@ def fit_language_model(
     no usable row the model rejects every text.
     """
 
-    @F.pandas_udf(ArrayType(FloatType()))
+    @F.pandas_udf(BinaryType())
     def counts(texts: pd.Series) -> pd.Series:
-        return pd.Series([trigram_counts(t).astype(np.float32) for t in texts])
+        return pd.Series([trigram_counts(t).astype(np.float32).tobytes() for t in texts])
 
     sample = sample_per_class(docs, lang, sample_per_language)
     got = sample.select(F.col("label").cast("string").alias("label"), counts("text").alias("counts")).toPandas()
-    rows = np.stack(got["counts"].to_list()).astype(float) if len(got) else np.zeros((0, DIMENSIONS))
+    rows = np.frombuffer(b"".join(got["counts"]), np.float32).reshape(-1, DIMENSIONS)
     used = rows.any(axis=1)
     rows, names = rows[used], got["label"].to_numpy(object)[used] if len(got) else np.array([], object)
     order = np.lexsort((rows.sum(1), names)) if len(rows) else []
     rows, names = rows[order], names[order]
-    weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 1
+    weights = (np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 1).astype(np.float32)
     rows = _unit(np.log1p(rows) * weights)
     centroids, languages, least = [np.zeros((0, DIMENSIONS))], [], {}
     for name in sorted(set(names)):
