@@ -7,17 +7,32 @@ chosen by a checksum of the id, so that accuracy can be measured on rows no mode
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointscope.llm.html_text import article_text
 from pointscope.llm.language_id import LanguageModel, fit_language_model, identified
 from pointscope.llm.near_duplicates import near_duplicate_groups
 from pointscope.llm.packing import pack_documents
+from pointscope.llm.pieces import decode_pieces, encode_pieces
+from pointscope.llm.quality_classifier import fit_quality_classifier, quality_score
 from pointscope.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from pointscope.llm.token_counts import count_tokens
+from pointscope.llm.vector_search import quantised, top_k_inner_product
+from pointscope.runtime import fresh_path
 from pointscope.sources.tables import read_table
 
 #: Words in one training sequence.
 SEQUENCE_WORDS = 1024
+#: Documents with more tokens than this do not fit one context.
+CONTEXT_TOKENS = 1024
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:
@@ -64,3 +79,45 @@ def pack_by_words(docs: DataFrame) -> DataFrame:
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence of every piece of every document."""
     return pack_by_words(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, learnt outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 3, 1))
+    scored = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), quality_score(fit_quality_classifier(docs, labels), "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token counts of every document, through a cache that starts empty.
+
+    Production jobs call ``count_tokens`` with a lasting cache folder; this one always encodes
+    the whole table once.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), fresh_path(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence pieces of every document, and whether decoding gives the text back."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
+    decoded = decode_pieces(encoded, model, text="decoded")
+    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    texts = pages.select("page_id", "url", article_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    vectors = vectors.select("vec_id", quantised("embedding").alias("vector"))
+    return top_k_inner_product(vectors, F.col("vec_id") % 20 == 0, 20)
