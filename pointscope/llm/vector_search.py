@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 2_048
 #: Impacts at which bounds are checked, as shares of the query's largest impact.
-_LEVELS = (0.2, 0.0, -0.05, -0.1, -0.2, -0.4)
+_LEVELS = (-0.03, -0.1, -0.3)
 
 
 class ImpactIndex:
@@ -30,6 +30,8 @@ class ImpactIndex:
         self.vectors = vectors
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors.T, self.order, axis=1).astype(float)
+        # Room for the postings of one level, used anew by every query.
+        self.ids, self.impacts = np.empty(vectors.size, np.int64), np.empty(vectors.size)
 
     def _reach(self, dimensions: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
         """Per dimension, how many postings have an impact of at least ``least``."""
@@ -56,13 +58,15 @@ class ImpactIndex:
         left = np.arange(size)
         for level in _LEVELS:
             reach = self._reach(used, weights, level * top)
-            ids, impacts = [], []
-            for d, a, b, weight in zip(used, done, reach, weights):
+            end = 0
+            for d, a, b, weight in zip(used.tolist(), done.tolist(), reach.tolist(), weights.tolist()):
                 segment = slice(size - b, size - a) if weight > 0 else slice(a, b)
-                ids.append(self.order[d, segment])
-                impacts.append(self.values[d, segment] * weight + unit)
+                start, end = end, end + b - a
+                self.ids[start:end] = self.order[d, segment]
+                np.multiply(self.values[d, segment], weight, out=self.impacts[start:end])
             done = reach
-            total += np.bincount(np.concatenate(ids), np.concatenate(impacts), size)
+            self.impacts[:end] += unit
+            total += np.bincount(self.ids[:end], self.impacts[:end], size)
             if level <= 0:
                 seen = np.rint(total / unit)
                 bound = total - seen * unit + level * top * (len(used) - seen)
