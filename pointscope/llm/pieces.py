@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -26,7 +27,11 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words that one task remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class PieceCodec:
@@ -52,7 +57,8 @@ class PieceCodec:
         for byte, i in self.byte_ids.items():
             self.surface[i] = bytes([byte])
         self.prefixed = proto.normalizer_spec.add_dummy_prefix
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: The ids of words met before, as packed 32-bit integers.
+        self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def merged(self, word: str) -> list[str]:
@@ -76,8 +82,8 @@ class PieceCodec:
             return (self.ids[piece],)
         return tuple(self.byte_ids[b] for b in piece.encode()) if self.byte_ids else (self.unknown,)
 
-    def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """(word, ids) for distinct words in sorted order.
+    def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """(word, packed ids) for distinct words in sorted order.
 
         ``table[i]`` holds the path over the first i characters: its last piece and all its ids.
         """
@@ -103,7 +109,7 @@ class PieceCodec:
                             table.append((piece, path + self.piece_ids(piece)))
                             break
             previous = word
-            yield word, table[-1][1]
+            yield word, _packed(table[-1][1])
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each whole text, without begin or end; none for null and empty texts."""
@@ -115,9 +121,9 @@ class PieceCodec:
         new = set(chain.from_iterable(split)).difference(self.known)
         # Runs of marks tie in score, and ties depend on the place in the run: merge those plainly.
         runs = {w for w in new if w.startswith(MARK * 2)}
-        self.known.update((w, tuple(chain.from_iterable(map(self.piece_ids, self.merged(w))))) for w in runs)
+        self.known.update((w, _packed(chain.from_iterable(map(self.piece_ids, self.merged(w))))) for w in runs)
         self.known.update(self.encode_sorted(sorted(new - runs)))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: Iterable[int] | None) -> str:
         """The text of a sequence of ids; empty for null."""
@@ -145,7 +151,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
-        parts = (codec(content.value).encode(texts.iloc[k : k + 500]) for k in range(0, len(texts), 500))
+        parts = (codec(content.value).encode(texts.iloc[k : k + 200]) for k in range(0, len(texts), 200))
         return pd.Series(list(chain.from_iterable(parts)), dtype=object)
 
     # Marked so that a later use of the ids reads the column instead of encoding again.
