@@ -16,7 +16,7 @@ from pointscope.llm.html_text import article_text
 from pointscope.llm.language_id import LanguageModel, fit_language_model, identified
 from pointscope.llm.near_duplicates import near_duplicate_groups
 from pointscope.llm.packing import pack_documents
-from pointscope.llm.pieces import decode_pieces, encode_pieces
+from pointscope.llm.pieces import encode_pieces
 from pointscope.llm.quality_classifier import fit_quality_classifier, quality_score
 from pointscope.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from pointscope.llm.token_counts import count_tokens
@@ -102,11 +102,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence pieces of every document, and whether decoding gives the text back."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
-    decoded = decode_pieces(encoded, model, text="decoded")
-    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words that one task remembers before it starts afresh.
 _REMEMBERED = 200_000
+#: Texts whose distinct words are sorted together.
+_BATCH = 1000
 
 
 def _packed(ids: Iterable[int]) -> bytes:
@@ -142,20 +144,23 @@ def _shipped(df: DataFrame, model_file: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids", restored: str = "restored") -> DataFrame:
     """``docs`` with the piece ids of each whole text in the column ``ids``, never null.
 
-    A column of that name is replaced.
+    ``restored`` tells whether decoding the ids gives the text back; it fails for texts that hold
+    the vocabulary's own space mark. Columns of these names are replaced.
     """
     content = _shipped(docs, model_file)
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        parts = (codec(content.value).encode(texts.iloc[k : k + 200]) for k in range(0, len(texts), 200))
-        return pd.Series(list(chain.from_iterable(parts)), dtype=object)
+    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        pieces = codec(content.value)
+        found = list(chain.from_iterable(pieces.encode(texts.iloc[k : k + _BATCH]) for k in range(0, len(texts), _BATCH)))
+        same = [pieces.decode(x) == (t or "") for x, t in zip(found, texts)]
+        return pd.DataFrame({"ids": pd.Series(found, dtype=object), "restored": pd.Series(same, dtype=bool)})
 
-    # Marked so that a later use of the ids reads the column instead of encoding again.
-    return docs.withColumn(ids, encode.asNondeterministic()(text))
+    encoded = docs.withColumn("_encoded", encode(text))
+    return encoded.withColumns({ids: F.col("_encoded.ids"), restored: F.col("_encoded.restored")}).drop("_encoded")
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
