@@ -32,10 +32,6 @@ _REMEMBERED = 200_000
 _BATCH = 1000
 
 
-def _packed(ids: Iterable[int]) -> bytes:
-    return array("i", ids).tobytes()
-
-
 class PieceCodec:
     """Encodes and decodes with the vocabulary of a sentencepiece model file's content."""
 
@@ -49,6 +45,7 @@ class PieceCodec:
         self.ids = {p.piece: i for i, p in usable}
         self.scores = {p.piece: p.score for _, p in usable}
         self.longest = max(map(len, self.ids), default=1)
+        self.full_run = max((len(p) for p in self.ids if not p.strip(MARK)), default=1)
         self.unknown = self.processor.unk_id()
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         self.surface = [p.piece.replace(MARK, " ").encode() for p in proto.pieces]
@@ -84,12 +81,27 @@ class PieceCodec:
             return (self.ids[piece],)
         return tuple(self.byte_ids[b] for b in piece.encode()) if self.byte_ids else (self.unknown,)
 
+    def packed_ids(self, pieces: Iterable[str]) -> bytes:
+        return array("i", chain.from_iterable(map(self.piece_ids, pieces))).tobytes()
+
+    def merged_run(self, word: str) -> list[str]:
+        """``merged`` for a word behind several marks, in linear time for long runs.
+
+        Marks merge from the left, so all but the end of a long run is blocks of the longest
+        piece of marks, if a short run turns out that way.
+        """
+        blocks = (len(word) - len(word.lstrip(MARK))) // self.full_run - 2
+        if blocks < 2 or self.merged(MARK * self.full_run * 4) != [MARK * self.full_run] * 4:
+            return self.merged(word)
+        return [MARK * self.full_run] * blocks + self.merged(word[blocks * self.full_run :])
+
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """(word, packed ids) for distinct words in sorted order.
 
-        ``table[i]`` holds the path over the first i characters: its last piece and all its ids.
+        ``table[i]`` is the last piece of the path over the first i characters; the piece before it
+        stands where it starts.
         """
-        table: list[tuple[str, tuple[int, ...]]] = [("", ())]
+        table = [""]
         ids, apart, longest = self.ids, self.apart, self.longest
         previous = ""
         for word in words:
@@ -103,15 +115,19 @@ class PieceCodec:
                 for start in range(max(0, end - longest), end):
                     piece = word[start:end]
                     if piece in ids or start == end - 1:
-                        last, path = table[start]
+                        last = table[start]
                         allowed = apart.get((last, piece))
                         if allowed is None:
                             allowed = apart[last, piece] = self.stays_apart(last, piece)
                         if allowed:
-                            table.append((piece, path + self.piece_ids(piece)))
+                            table.append(piece)
                             break
             previous = word
-            yield word, _packed(table[-1][1])
+            path, end = [], len(word)
+            while end:
+                path.append(table[end])
+                end -= len(table[end])
+            yield word, self.packed_ids(reversed(path))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each whole text, without begin or end; none for null and empty texts."""
@@ -123,7 +139,7 @@ class PieceCodec:
         new = set(chain.from_iterable(split)).difference(self.known)
         # Runs of marks tie in score, and ties depend on the place in the run: merge those plainly.
         runs = {w for w in new if w.startswith(MARK * 2)}
-        self.known.update((w, _packed(chain.from_iterable(map(self.piece_ids, self.merged(w))))) for w in runs)
+        self.known.update((w, self.packed_ids(self.merged_run(w))) for w in runs)
         self.known.update(self.encode_sorted(sorted(new - runs)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
