@@ -9,8 +9,16 @@ from pointscope.runtime import source_home
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``table`` that land in ``folder`` (``<table>.parquet``, or
-    any parquet file when ``table`` is None), in the order the files arrive."""
+    """Stream the parquet files of ``table`` that land in ``folder``, in the order they arrive.
+
+    ``<table>.parquet`` may be one file or a folder of files; with no ``table``, any parquet
+    file counts.
+    """
+    if table:
+        path = f"{folder.rstrip('/')}/{table}.parquet"
+        whole = spark.read.parquet(path)
+        if any(not f.endswith(f"/{table}.parquet") for f in whole.inputFiles()):
+            folder, table = path, None
     pattern = f"{table}.parquet" if table else "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)

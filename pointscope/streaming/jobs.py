@@ -20,17 +20,20 @@ from pointscope.streaming.state import current_window_flags, first_delivery_writ
 SPLIT = "2026-04-01 00:00:00"
 
 
-def dedup_points_stream(spark: SparkSession, points: DataFrame, home: str) -> DataFrame:
-    """Run the first-delivery stream of ``points`` into ``<home>/points``; return that table."""
+def dedup_points_stream(spark: SparkSession, points: DataFrame, home: str, horizon_days: int | None = None) -> DataFrame:
+    """Run the first-delivery stream of ``points`` into ``<home>/points``; return that table.
+
+    ``horizon_days`` limits how late a repeat is still recognised; by default there is no limit.
+    """
     sink = f"{home}/points"
-    run_until_caught_up(points.writeStream.foreachBatch(first_delivery_writer(sink)), f"{home}/checkpoint")
+    run_until_caught_up(points.writeStream.foreachBatch(first_delivery_writer(sink, horizon_days)), f"{home}/checkpoint")
     return spark.read.parquet(sink).select(*POINT_COLUMNS)
 
 
 def stream_points_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed feed streamed with repeated deliveries dropped (first delivery kept)."""
+    """The typed feed streamed with deliveries repeated within a week dropped (first one kept)."""
     home = stream_home(spark, "points_dedup", data_dir)
-    return dedup_points_stream(spark, table_stream(spark, data_dir, "points"), home)
+    return dedup_points_stream(spark, table_stream(spark, data_dir, "points"), home, horizon_days=7)
 
 
 def running_bounds_stream(spark: SparkSession, landed: DataFrame, home: str) -> DataFrame:
@@ -112,7 +115,7 @@ def score_stream(stream: DataFrame, model: DataFrame) -> DataFrame:
 
     A reading whose source is null or not in the model gets null d2 and flag.
     """
-    scored = stream.join(F.broadcast(model), "source_id", "left")
+    scored = stream.join(model, "source_id", "left")
     d2 = (F.col("x") - F.col("x_mean")) * (F.col("x") - F.col("x_mean")) + (F.col("y") - F.col("y_mean")) * (
         F.col("y") - F.col("y_mean")
     )
@@ -128,8 +131,6 @@ def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
     train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
     model = write_table(source_model(train), f"{home}/model")
-    if model.count() > 1_000_000:
-        raise ValueError("per-source model too large to broadcast")
     landed = dedup_points_stream(spark, table_stream(spark, data_dir, "points"), f"{home}/landing")
     stream = spark.readStream.schema(landed.schema).parquet(f"{home}/landing/points")
     later = stream.where((F.col("recorded_at") >= split) & is_finite("x") & is_finite("y"))

@@ -20,17 +20,19 @@ from pointscope.sources.points import first_deliveries
 def _existing(df: DataFrame, path: str) -> DataFrame | None:
     try:
         return df.sparkSession.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def first_delivery_writer(sink: str, horizon_days: int = 7) -> Callable[[DataFrame, int], None]:
+def first_delivery_writer(sink: str, horizon_days: int | None = None) -> Callable[[DataFrame, int], None]:
     """Append each reading's first delivery to ``sink`` (partitioned by arrival date).
 
     Within a batch the earliest ``arrived_at`` per ``point_id`` wins; ids already in the sink
-    are dropped. Repeats arrive at most ``horizon_days`` after the first delivery, so only the
-    sink's partitions from that far back are read: the state a batch looks at is bounded by
-    the horizon, not by the history.
+    are dropped, however long ago they landed. Where repeats are known to arrive at most
+    ``horizon_days`` after the first delivery, only the sink's partitions from that far back are
+    read.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +44,9 @@ def first_delivery_writer(sink: str, horizon_days: int = 7) -> Callable[[DataFra
         seen = _existing(first, sink)
         new = first
         if seen is not None:
-            recent = seen.where(F.col("arrival_day") >= F.date_sub(F.lit(lo), horizon_days)).select("point_id")
-            new = first.join(recent, "point_id", "left_anti")
+            if horizon_days is not None:
+                seen = seen.where(F.col("arrival_day") >= F.date_sub(F.lit(lo), horizon_days))
+            new = first.join(seen.select("point_id"), "point_id", "left_anti")
         new.write.mode("append").partitionBy("arrival_day").parquet(sink)
         first.unpersist()
 
@@ -51,7 +54,7 @@ def first_delivery_writer(sink: str, horizon_days: int = 7) -> Callable[[DataFra
 
 
 def window_revision_writer(
-    readings_sink: str, flags_sink: str, recompute: Callable[[DataFrame], DataFrame], horizon_days: int = 7
+    readings_sink: str, flags_sink: str, recompute: Callable[[DataFrame], DataFrame], horizon_days: int | None = None
 ) -> Callable[[DataFrame, int], None]:
     """Land first deliveries, then recompute every day the batch touched.
 

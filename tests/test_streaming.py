@@ -78,3 +78,19 @@ def test_late_reading_revises_its_window(spark, scratch):
     second = run()
     assert second[100] == 0
     assert len(second) == 70
+
+
+def test_late_repeats_count_once_in_a_table_of_several_files(spark, scratch):
+    """A reading sent again after nine days is still a repeat; the table is a folder of files."""
+    folder, home = f"{scratch}/feed", f"{scratch}/home"
+    columns = "point_id long, source_id long, recorded_at timestamp_ntz, arrived_at timestamp_ntz, x double, y double, z double"
+
+    def land(day: int, ids: list[int]) -> None:
+        at = dt.datetime(2026, 3, day)
+        rows = [(i, 1, dt.datetime(2026, 3, 1), at, 1.0, 2.0, 3.0) for i in ids]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{folder}/points.parquet")
+
+    land(1, [1, 2])
+    assert dedup_points_stream(spark, table_stream(spark, folder, "points"), home).count() == 2
+    land(10, [2, 3])
+    assert sorted(r.point_id for r in dedup_points_stream(spark, table_stream(spark, folder, "points"), home).collect()) == [1, 2, 3]
