@@ -15,8 +15,8 @@ from pointscope.operators.kmeans import (
     lloyd_kmeans,
     model_centres,
 )
-from pointscope.operators.outliers import cluster_centroids, flag_outliers
-from pointscope.operators.pipeline import cluster_points, link_clusters
+from pointscope.operators.outliers import cluster_centroids
+from pointscope.operators.pipeline import cluster_points, link_clusters, outlier_report
 from pointscope.operators import profiles
 from pointscope.operators.scaling import Bounds, min_max_scale
 from pointscope.plans.common import (
@@ -49,26 +49,28 @@ def kmeans_lloyd_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("point_id", "cluster")
 
 
-def _report(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    r = load_readings(spark, data_dir)
-    cp = link_clusters(cluster_points(r, ["x", "y"], FINE_CLUSTERS, method, seed=KMEANS_SEED), MERGED_GROUPS)
-    return flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV, centroids=cp.means)
-
-
-def outlier_report_points(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The whole job over the feed: 150 clusters, 5 linked groups, 5-deviation flags.
+def outlier_report_points(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    k: int = FINE_CLUSTERS,
+    n_groups: int = MERGED_GROUPS,
+    n_stdev: float = OUTLIER_STDEV,
+) -> DataFrame:
+    """The whole job over the feed: ``k`` clusters, ``n_groups`` linked groups, ``n_stdev``
+    deviation flags.
 
     x and y are the readings' original values (carried beside the scaled ones, so exact);
     the result is written as a table, replacing an earlier run.
     """
-    f = _report(spark, data_dir, "mllib")
+    f, _ = outlier_report(load_readings(spark, data_dir), ["x", "y"], k, n_groups, n_stdev, seed=KMEANS_SEED)
     result = f.select("point_id", "source_id", "x", "y", "cluster", "group_id", "d2", "threshold", "outlier")
     return write_table(result, out_path or work_path(spark, "outlier_report_points"))
 
 
 def outlier_report_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job with the reproducible Lloyd k-means."""
-    f = _report(spark, data_dir, "lloyd")
+    f, _ = outlier_report(load_readings(spark, data_dir), ["x", "y"], FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, "lloyd", seed=KMEANS_SEED)
     return f.select("point_id", "x", "y", "cluster", "group_id", "outlier")
 
 
@@ -96,7 +98,7 @@ def source_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_centroids_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group of the whole job: clusters, readings, outliers and mean position."""
-    f = _report(spark, data_dir, "mllib")
+    f, _ = outlier_report(load_readings(spark, data_dir), ["x", "y"], FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, seed=KMEANS_SEED)
     return f.groupBy("group_id").agg(
         F.count_distinct("cluster").alias("clusters"),
         F.count(F.lit(1)).alias("readings"),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pointscope.functions.numeric import is_finite
-from pointscope.operators.pipeline import cluster_points, link_clusters
-from pointscope.operators.outliers import flag_outliers
+from pointscope.operators.pipeline import outlier_report
 from pointscope.plans.common import FINE_CLUSTERS, KMEANS_SEED, MERGED_GROUPS, OUTLIER_STDEV, load_readings
 from pointscope.runtime import filter_computed, fresh_path, source_home, work_path
 from pointscope.sources.csv import (
@@ -151,11 +150,15 @@ def csv_ingest_to_table(spark: SparkSession, data_dir: str, out_path: str | None
 
 def outlier_report_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The project's job read from landed CSV: first delivery of each file, finite pairs kept
-    (duplicate lines count), 150 clusters, 5 groups, 5-deviation flags; written as a table."""
+    (duplicate lines count), 150 clusters, 5 groups, 5-deviation flags; written as a table.
+
+    The scaling bounds are written beside it (``<table>_bounds``: column, lo, hi), to restore
+    the units of scaled values."""
     first = first_file_deliveries(_lines(spark, data_dir))
     parsed = parse_csv_lines(first.select("file_name", "line_no", "line"), keep=["file_name", "line_no"])
     kept = filter_computed(parsed, is_finite("_c0") & is_finite("_c1")).persist()
-    cp = link_clusters(cluster_points(kept, ["_c0", "_c1"], FINE_CLUSTERS, "mllib", seed=KMEANS_SEED), MERGED_GROUPS)
-    f = flag_outliers(cp.points, cp.scaled_cols, ["cluster"], OUTLIER_STDEV, centroids=cp.means)
+    f, bounds = outlier_report(kept, ["_c0", "_c1"], FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, seed=KMEANS_SEED)
     result = f.select("file_name", "line_no", "_c0", "_c1", "cluster", "group_id", "outlier")
-    return write_table(result, out_path or work_path(spark, "outlier_report_csv"))
+    target = out_path or work_path(spark, "outlier_report_csv")
+    write_table(bounds.to_frame(spark), f"{target}_bounds")
+    return write_table(result, target)
