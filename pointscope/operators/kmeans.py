@@ -8,9 +8,8 @@
   over the data (assignment) plus a per-cluster mean aggregate of at most ``k`` rows.
 * :func:`assign_nearest` labels rows with their nearest centre. It runs as Arrow batches
   through numpy (``mapInPandas``): the centres (``k x d`` numbers) travel with the task, and
-  a batch is compared with all centres at once. On 2M points and 150 centres this took
-  1.5 s, against 35-90 s for the same arg-min written as a 150-way Spark expression, which
-  is too large for whole-stage code generation.
+  a batch is compared with all centres at once. Written as a Spark
+  expression, the same arg-min is too large for whole-stage code generation.
 """
 
 from __future__ import annotations
