@@ -26,12 +26,36 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words that one task remembers before it starts afresh.
+#: Words, and pairs of neighbouring pieces, that one task remembers before it starts afresh.
 _REMEMBERED = 200_000
+#: Characters at the end of a piece by which possible pieces are looked up.
+_TAIL = 4
 #: Texts whose distinct words are sorted together.
 _BATCH = 1000
 
 
+class PackedIds(dict):
+    """The ids of each piece as packed 32-bit integers; characters without a piece are spelt out."""
+
+    def __init__(self, ids: dict[str, int], byte_ids: dict[int, int], unknown: int):
+        super().__init__((piece, array("i", [i]).tobytes()) for piece, i in ids.items())
+        self.byte_ids, self.unknown = byte_ids, unknown
+
+    def __missing__(self, piece: str) -> bytes:
+        return array("i", [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]).tobytes()
+
+
+def lengths_by_tail(pieces: Iterable[str]) -> dict[str, list[int]]:
+    """For the last characters of a text (up to ``_TAIL``): how long a piece that ends there may
+    be, longest first. A single character is always possible."""
+    found: dict[str, set[int]] = {}
+    for piece in pieces:
+        found.setdefault(piece[-_TAIL:], {1}).add(len(piece))
+    for tail, lengths in found.items():
+        lengths.update(n for n in range(2, len(tail)) if tail[-n:] in found and n in found[tail[-n:]])
+    return {tail: sorted(lengths, reverse=True) for tail, lengths in found.items()}
+
+
 class PieceCodec:
     """Encodes and decodes with the vocabulary of a sentencepiece model file's content."""
 
@@ -44,10 +68,11 @@ class PieceCodec:
         usable = [(i, p) for i, p in enumerate(proto.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)]
         self.ids = {p.piece: i for i, p in usable}
         self.scores = {p.piece: p.score for _, p in usable}
-        self.longest = max(map(len, self.ids), default=1)
+        self.lengths = lengths_by_tail(self.ids)
         self.full_run = max((len(p) for p in self.ids if not p.strip(MARK)), default=1)
         self.unknown = self.processor.unk_id()
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
+        self.packed = PackedIds(self.ids, self.byte_ids, self.unknown)
         self.surface = [p.piece.replace(MARK, " ").encode() for p in proto.pieces]
         for i, p in enumerate(proto.pieces):
             if p.type == kinds.CONTROL:
@@ -58,10 +83,13 @@ class PieceCodec:
         self.prefixed = proto.normalizer_spec.add_dummy_prefix
         #: The ids of words met before, as packed 32-bit integers.
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        #: For each piece, the pieces tried after it and whether they may follow.
+        self.follow: dict[str, dict[str, bool]] = {}
+        self.built: dict[str, tuple | None] = {}
 
-    def merged(self, word: str) -> list[str]:
-        """Merge neighbouring pieces by best score, leftmost first, until none can be."""
+    def merges(self, word: str) -> Iterator[tuple[float, list[str]]]:
+        """Merge neighbouring pieces by best score, leftmost first, until none can be: the score and
+        the pieces after each merge. The list is changed in place."""
         parts = list(word)
         while len(parts) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
@@ -70,19 +98,55 @@ class PieceCodec:
                 break
             best = scores.index(top)
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
+            yield top, parts
+
+    def merged(self, word: str) -> list[str]:
+        """The pieces of a word after all merges."""
+        parts = list(word)
+        for _, parts in self.merges(word):
+            pass
         return parts
 
+    def edges(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]] | None:
+        """The first and the last part of a piece, each with the score of the merge that ends it.
+
+        None if merging the characters of the piece does not give the piece.
+        """
+        if piece not in self.built:
+            first, last, parts = [], [], list(piece)
+            ends = parts[0], parts[-1]
+            for score, parts in self.merges(piece):
+                first.append((score, ends[0]))
+                last.append((score, ends[1]))
+                ends = parts[0], parts[-1]
+            whole = (-np.inf, piece)
+            self.built[piece] = ([*first, whole], [*last, whole]) if len(parts) == 1 else None
+        return self.built[piece]
+
     def stays_apart(self, last: str, piece: str) -> bool:
-        """Whether merging ``last`` and ``piece`` from their characters gives back these two."""
-        return self.merged(last + piece) == ([last, piece] if last else [piece])
+        """Whether merging ``last`` and ``piece`` from their characters gives back these two.
 
-    def piece_ids(self, piece: str) -> tuple[int, ...]:
-        if piece in self.ids:
-            return (self.ids[piece],)
-        return tuple(self.byte_ids[b] for b in piece.encode()) if self.byte_ids else (self.unknown,)
+        Each merges as it would alone until a merge across their border comes first.
+        """
+        right = self.edges(piece)
+        left = self.edges(last) if last else right
+        if not last or left is None or right is None:
+            return left is not None and right is not None
+        i = j = 0
+        while True:
+            (left_score, a), (right_score, b) = left[1][i], right[0][j]
+            across = self.scores.get(a + b, -np.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -np.inf:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
 
     def packed_ids(self, pieces: Iterable[str]) -> bytes:
-        return array("i", chain.from_iterable(map(self.piece_ids, pieces))).tobytes()
+        return b"".join(map(self.packed.__getitem__, pieces))
 
     def merged_run(self, word: str) -> list[str]:
         """``merged`` for a word behind several marks, in linear time for long runs.
@@ -99,10 +163,11 @@ class PieceCodec:
         """(word, packed ids) for distinct words in sorted order.
 
         ``table[i]`` is the last piece of the path over the first i characters; the piece before it
-        stands where it starts.
+        stands where it starts. ``after[i]`` tells which pieces may follow it.
         """
+        ids, lengths, short, follow = self.ids, self.lengths, range(_TAIL - 1, 0, -1), self.follow
         table = [""]
-        ids, apart, longest = self.ids, self.apart, self.longest
+        after = [follow.setdefault("", {})]
         previous = ""
         for word in words:
             shared = 0
@@ -110,18 +175,20 @@ class PieceCodec:
                 if a != b:
                     break
                 shared += 1
-            del table[shared + 1 :]
+            del table[shared + 1 :], after[shared + 1 :]
             for end in range(len(table), len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for length in lengths.get(word[end - _TAIL if end > _TAIL else 0 : end], short):
+                    if length > end:
+                        continue
+                    start = end - length
                     piece = word[start:end]
-                    if piece in ids or start == end - 1:
-                        last = table[start]
-                        allowed = apart.get((last, piece))
-                        if allowed is None:
-                            allowed = apart[last, piece] = self.stays_apart(last, piece)
-                        if allowed:
-                            table.append(piece)
-                            break
+                    allowed = after[start].get(piece)
+                    if allowed is None and (length == 1 or piece in ids):
+                        allowed = after[start][piece] = self.stays_apart(table[start], piece)
+                    if allowed:
+                        table.append(piece)
+                        after.append(follow.get(piece) or follow.setdefault(piece, {}))
+                        break
             previous = word
             path, end = [], len(word)
             while end:
@@ -134,8 +201,9 @@ class PieceCodec:
         split = [_WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        if len(self.apart) > 4 * _REMEMBERED:
-            self.apart.clear()
+        if sum(map(len, self.follow.values())) > _REMEMBERED:
+            self.follow.clear()
+            self.built.clear()
         new = set(chain.from_iterable(split)).difference(self.known)
         # Runs of marks tie in score, and ties depend on the place in the run: merge those plainly.
         runs = {w for w in new if w.startswith(MARK * 2)}
