@@ -8,13 +8,13 @@ from pointscope.functions.numeric import (
     squared_distance,
     unscaled,
 )
-from pointscope.functions.text import csv_field_to_double, csv_field_count, csv_fields
+from pointscope.functions.text import csv_field, csv_field_to_double, has_two_csv_fields
 
 __all__ = [
     "bin_index",
-    "csv_field_count",
+    "csv_field",
     "csv_field_to_double",
-    "csv_fields",
+    "has_two_csv_fields",
     "is_finite",
     "normalize_zero",
     "scaled",

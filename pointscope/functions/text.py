@@ -20,11 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A comma with an even number of double quotes after it lies outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: One field: text without commas and quotes, and quoted parts, the last of which may stay open.
+#: The repeats never give back what they took, so a line of any length is read once.
+FIELD_PATTERN = r'[^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+'
 
 #: ASCII decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Spellings of the special values, case-sensitive.
 NAN_SPELLINGS = ["NaN"]
@@ -36,14 +37,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Array of the raw fields of a CSV line, split at commas outside double quotes."""
-    return F.split(_col(line), FIELD_SEPARATOR, -1)
+def csv_field(line: Column | str, index: int) -> Column:
+    """Raw field number ``index`` (from 0) of a CSV line; empty if the line has fewer fields."""
+    return F.regexp_extract(_col(line), f"^(?:{FIELD_PATTERN},){{{index}}}({FIELD_PATTERN})", 1)
 
 
-def csv_field_count(line: Column | str) -> Column:
-    """Number of fields in a CSV line (an empty line has one, empty, field)."""
-    return F.size(csv_fields(line))
+def has_two_csv_fields(line: Column | str) -> Column:
+    """Whether a CSV line has exactly two fields."""
+    return _col(line).rlike(f"^{FIELD_PATTERN},{FIELD_PATTERN}\\z")
 
 
 def clean_field(field: Column) -> Column:

@@ -7,15 +7,16 @@
   of their smallest id, and a fixed number of Lloyd updates follows. Each update is one pass
   over the data (assignment) plus a per-cluster mean aggregate of at most ``k`` rows.
 * :func:`assign_nearest` labels rows with their nearest centre. It runs as Arrow batches
-  through numpy (``mapInPandas``): the centres (``k x d`` numbers) travel with the task, and
-  a batch is compared with all centres at once. Written as a Spark
-  expression, the same arg-min is too large for whole-stage code generation.
+  through numpy: a batch is compared with all centres at once. Written as a Spark expression,
+  the same arg-min is too large for whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -30,6 +31,9 @@ def _features(df: DataFrame, cols: Sequence[str], out: str = "features") -> Data
     return df.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
 
 
+#: Distances between rows and centres that a task holds at once.
+DISTANCES_AT_ONCE = 4_000_000
+
 #: Rows per partition of a materialised training set (features only).
 ROWS_PER_FIT_PARTITION = 1_000_000
 
@@ -109,42 +113,70 @@ def assign_nearest(
     """Label each row with its nearest centre (least squared distance, ties to the lower
     number); optionally add the squared distance and the centre's coordinates.
 
-    All input columns are kept. ``centres`` is a small ``k x d`` list, checked against the
-    broadcast limit.
+    The other columns pass through untouched. The centres travel as a broadcast variable.
     """
-    import numpy as np
-
     cols = list(cols)
     if not centres:
         raise ValueError("no centres to assign to")
-    if len(centres) * len(cols) > broadcast_row_limit(df.sparkSession):
-        raise ValueError("too many centres to ship with every task")
-    C = np.asarray(centres, dtype="float64")
-    extra = [StructField(out, IntegerType())]
-    if d2_col:
-        extra.append(StructField(d2_col, DoubleType()))
-    if centre_cols:
-        extra += [StructField(c, DoubleType()) for c in centre_cols]
-    schema = StructType(df.schema.fields + extra)
-
-    def label(batches):
-        for pdf in batches:
-            X = pdf[cols].to_numpy(dtype="float64")
-            D = np.zeros((X.shape[0], C.shape[0]))
-            for j in range(C.shape[1]):
-                diff = X[:, j : j + 1] - C[None, :, j]
-                D += diff * diff
-            idx = D.argmin(axis=1) if X.shape[0] else np.zeros(0, dtype="int64")
-            pdf = pdf.copy()
-            pdf[out] = idx.astype("int32")
+    sent = df.sparkSession.sparkContext.broadcast(np.asarray(centres, dtype="float64"))
+    added = [StructField(out, IntegerType())]
+    added += [StructField(c, DoubleType()) for c in [*([d2_col] if d2_col else []), *(centre_cols or [])]]
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest, d2 = nearest_centres(_matrix(batch, cols), sent.value)
+            new = [pa.array(nearest.astype("int32"))]
             if d2_col:
-                pdf[d2_col] = D[np.arange(X.shape[0]), idx] if X.shape[0] else np.zeros(0)
+                new.append(pa.array(d2))
             if centre_cols:
-                for j, c in enumerate(centre_cols):
-                    pdf[c] = C[idx, j] if X.shape[0] else np.zeros(0)
-            yield pdf
+                new += [pa.array(column) for column in sent.value[nearest].T]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *(f.name for f in added)])
+
+    return df.mapInArrow(label, StructType(df.schema.fields + added))
+
+
+def _matrix(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
+    """The columns ``cols`` of a batch as a matrix of doubles; null becomes NaN."""
+    return np.column_stack([batch.column(c).cast("float64").to_numpy(zero_copy_only=False) for c in cols])
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the nearest centre, squared distance to it) for every row of ``points``."""
+    nearest, d2 = np.zeros(len(points), dtype="int64"), np.zeros(len(points))
+    block = max(1, DISTANCES_AT_ONCE // len(centres))
+    for start in range(0, len(points), block):
+        part = points[start : start + block]
+        distances = np.zeros((len(part), len(centres)))
+        for j in range(centres.shape[1]):
+            diff = part[:, j : j + 1] - centres[None, :, j]
+            distances += diff * diff
+        nearest[start : start + block] = distances.argmin(axis=1)
+        d2[start : start + block] = distances.min(axis=1)
+    return nearest, d2
+
+
+def centre_means(df: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]]) -> dict[int, list[float]]:
+    """The mean of the rows nearest to each centre, for centres that have any.
+
+    Each task adds up its rows and returns one row per centre, so no reading leaves it.
+    """
+    cols = list(cols)
+    sent = df.sparkSession.sparkContext.broadcast(np.asarray(centres, dtype="float64"))
+    sums = [f"sum_{j}" for j in range(len(cols))]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(sent.value)
+        total = np.zeros((len(cols) + 1, k))
+        for batch in batches:
+            points = _matrix(batch, cols)
+            nearest, _ = nearest_centres(points, sent.value)
+            total += [np.bincount(nearest, weights, k) for weights in (np.ones(len(points)), *points.T)]
+        used = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], names=["centre", "n", *sums])
 
-    return df.mapInPandas(label, schema)
+    parts = df.select(*cols).mapInArrow(add_up, "centre long, n double, " + ", ".join(f"{s} double" for s in sums))
+    means = parts.groupBy("centre").agg(*[(F.sum(s) / F.sum("n")).alias(s) for s in sums])
+    return {r["centre"]: [r[s] for s in sums] for r in means.collect()}
 
 
 def hash_seed_centres(df: DataFrame, cols: Sequence[str], id_col: str, k: int) -> list[list[float]]:
@@ -173,10 +205,8 @@ def lloyd_kmeans(
         if not centres:
             raise ValueError("k-means needs at least one row")
         for _ in range(steps):
-            assigned = assign_nearest(data.select(*cols), cols, centres, out="__c")
-            means = assigned.groupBy("__c").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-            for r in means:
-                centres[r["__c"]] = [float(r[c]) for c in cols]
+            for number, mean in centre_means(data, cols, centres).items():
+                centres[number] = mean
     finally:
         data.unpersist()
     return assign_nearest(df, cols, centres, out=out), centres

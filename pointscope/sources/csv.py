@@ -1,31 +1,22 @@
 """Landed headerless two-column CSV: as text lines in a table, or as files in a folder.
 
-Both forms parse the same way (see :mod:`pointscope.functions.text`): Spark's CSV reader
-splits the fields and a strict conversion turns each of the first two into a double, so a
-malformed line becomes nulls rather than failing the job.
+Both forms parse the same way (see :mod:`pointscope.functions.text`): the first two fields of
+each line are cut out and strictly converted to doubles, so a malformed line becomes nulls
+rather than failing the job, however long it is or however many fields it has.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pointscope.functions.numeric import is_finite
-from pointscope.functions.text import clean_field, csv_field_count, csv_fields, field_to_double
+from pointscope.functions.text import clean_field, csv_field, field_to_double, has_two_csv_fields
 
 #: Output schema of the typed CSV scan: two nullable doubles, as Spark names headerless columns.
 CSV_POINT_SCHEMA = StructType([StructField("_c0", DoubleType()), StructField("_c1", DoubleType())])
 
-#: The reader sees every field as text; the strict conversion then types it.
-_RAW_SCHEMA = StructType([StructField("_c0", StringType()), StructField("_c1", StringType())])
-_READER_OPTIONS = {
-    "header": "false",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-}
-
 
 def _typed(df: DataFrame, keep: list[str], raw0: Column, raw1: Column) -> DataFrame:
     """Clean the two raw fields in one projection and convert them in the next."""
@@ -36,15 +27,11 @@ def _typed(df: DataFrame, keep: list[str], raw0: Column, raw1: Column) -> DataFr
 def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Typed rows from landed CSV lines: ``keep`` columns plus ``_c0`` and ``_c1``.
 
-    Spark's CSV reader (``from_csv``, headerless, two fields) splits each line; an empty
-    line gives no row, every other line one row, with null where a field is missing or not
-    a number. NaN and infinities are kept for the caller to judge.
+    An empty line gives no row, every other line one row, with null where a field is missing or
+    not a number. NaN and infinities are kept for the caller to judge.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    raw = lines.where(F.col(line_col) != F.lit("")).select(
-        *keep, F.from_csv(F.col(line_col), F.lit("_c0 STRING, _c1 STRING"), _READER_OPTIONS).alias("__raw")
-    )
-    return _typed(raw, keep, F.col("__raw._c0"), F.col("__raw._c1"))
+    return _typed(lines.where(F.col(line_col) != F.lit("")), keep, csv_field(line_col, 0), csv_field(line_col, 1))
 
 
 def first_file_deliveries(
@@ -62,11 +49,9 @@ def first_file_deliveries(
 def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a folder (or file) of headerless two-column CSV into ``_c0``, ``_c1`` doubles.
 
-    Blank lines are skipped by the reader; surplus fields are ignored; malformed fields
-    become null.
+    Blank lines are skipped; surplus fields are ignored; malformed fields become null.
     """
-    raw = spark.read.schema(_RAW_SCHEMA).options(**_READER_OPTIONS).csv(path)
-    return _typed(raw, [], F.col("_c0"), F.col("_c1"))
+    return parse_csv_lines(spark.read.text(path), "value", keep=[])
 
 
 def write_points_csv(df: DataFrame, path: str, cols: tuple[str, str] = ("x", "y")) -> None:
@@ -82,7 +67,6 @@ def write_points_csv(df: DataFrame, path: str, cols: tuple[str, str] = ("x", "y"
 
 __all__ = [
     "CSV_POINT_SCHEMA",
-    "csv_field_count",
     "first_file_deliveries",
     "parse_csv_lines",
     "read_points_csv",
@@ -97,22 +81,21 @@ def with_quarantine_reason(lines: DataFrame, line_col: str = "line", out: str =
     The first reason that applies: 'blank' (empty line), 'field_count' (not exactly two
     fields), 'empty_field' (a field empty after trimming spaces and quotes), 'not_numeric'
     (a field is not a number), 'not_finite' (a field is NaN or infinite). Each stage is its
-    own projection so the split and the cleaning run once per line.
+    own projection so the fields are cut out and cleaned once per line.
     """
     keep = lines.columns
-    split = lines.select(*keep, csv_fields(line_col).alias("__fields"))
-    cleaned = split.select(
+    cleaned = lines.select(
         *keep,
-        F.size("__fields").alias("__n"),
-        clean_field(F.get("__fields", 0)).alias("__f0"),
-        clean_field(F.get("__fields", 1)).alias("__f1"),
+        has_two_csv_fields(line_col).alias("__pair"),
+        clean_field(csv_field(line_col, 0)).alias("__f0"),
+        clean_field(csv_field(line_col, 1)).alias("__f1"),
     )
     typed = cleaned.select(
-        *keep, "__n", "__f0", "__f1", field_to_double(F.col("__f0")).alias("__v0"), field_to_double(F.col("__f1")).alias("__v1")
+        *keep, "__pair", "__f0", "__f1", field_to_double(F.col("__f0")).alias("__v0"), field_to_double(F.col("__f1")).alias("__v1")
     )
     reason = (
         F.when(F.col(line_col) == F.lit(""), F.lit("blank"))
-        .when(F.col("__n") != 2, F.lit("field_count"))
+        .when(~F.col("__pair"), F.lit("field_count"))
         .when((F.col("__f0") == F.lit("")) | (F.col("__f1") == F.lit("")), F.lit("empty_field"))
         .when(F.col("__v0").isNull() | F.col("__v1").isNull(), F.lit("not_numeric"))
         .when(~is_finite("__v0") | ~is_finite("__v1"), F.lit("not_finite"))

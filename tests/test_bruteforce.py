@@ -82,6 +82,8 @@ ODD_LINES = [
     "1,2", ",3", "4,", "", "5", "6,7,8", "abc,9", '"1.5","2.5"', "  1.5 , 2.5 ", '  "1.5" , "2.5" ',
     "NaN,Inf", "+Inf,-Inf", "Infinity,+Infinity", "nan,inf", "1.5f,0x1p3", "1.5e3,2E-2", ".5,3.",
     "−1,2", "１,2", "1;5,2", '"a,b",3', "-,n/a", "NULL,1", '"",1', "1,  ", "x,y", "0,0",
+    "\t1.5,2", "1,2\r", '" 1.5 ",2', '"2.5,1', '1.5,"2.5', '1,"2"3', '"1""2",3', '1,2,"',
+    ",".join(['"12.5"'] * 4000), ",".join(["1"] * 21000), '"' + "1," * 20000 + '",2', '"' * 30001 + ",1",
 ]
 
 
