@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pointscope.functions.numeric import is_finite
 from pointscope.operators.pipeline import outlier_report
@@ -18,7 +17,7 @@ from pointscope.sources.csv import (
     read_points_csv,
     write_points_csv,
 )
-from pointscope.sources.tables import read_table, write_table
+from pointscope.sources.tables import new_version, read_table, table_exists, write_table
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
 PARSED_COLUMNS = ["file_name", "line_no", "received_at", "_c0", "_c1"]
@@ -112,40 +111,43 @@ def points_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None
     return read_points_csv(spark, path)
 
 
-def _not_yet_in(df: DataFrame, path: str) -> DataFrame:
-    """Rows of ``df`` whose file is not yet in the table at ``path`` (all rows if it has none)."""
-    try:
-        done = df.sparkSession.read.parquet(path).select("file_name").distinct()
-    except AnalysisException:
-        return df
-    return df.join(done, "file_name", "left_anti")
+def finished_rows(spark: SparkSession, home: str, table: str) -> DataFrame:
+    """Rows of an ingest table (``points``, ``quarantine`` or ``files``) from finished runs only."""
+    runs = spark.read.parquet(f"{home}/runs").select("run").distinct()
+    return spark.read.parquet(f"{home}/{table}").join(F.broadcast(runs), "run", "left_semi").drop("run")
 
 
-def ingest_csv_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Append the first delivery of every file not yet in the point table; return the table.
+def ingest_csv_lines(lines: DataFrame, home: str) -> DataFrame:
+    """Add the first delivery of every file not ingested before; return the point table.
 
-    Lines are parsed as headerless two-double CSV, blank lines are skipped, and lines that
-    are not exactly two finite numbers also go to the quarantine. A file already in a table
-    is skipped for that table, so a rerun, a resumed stream or a later delivery of a file
-    adds nothing; a run that stopped between the two appends completes the missing one.
+    Lines are parsed as headerless two-double CSV, blank lines are skipped, and lines that are not
+    exactly two finite numbers also go to the quarantine. Under ``home``, ``files`` has one row
+    per ingested file, so a rerun or a later delivery adds nothing, even if the first one was
+    blank. Each run writes its own partition of every table and then one row in ``runs``. What a
+    stopped run left behind has no such row: readers (:func:`finished_rows`) skip it, and the next
+    run takes its files again.
     """
     spark = lines.sparkSession
-    new = first_file_deliveries(lines).persist()
-    q = filter_computed(
-        with_quarantine_reason(_not_yet_in(new, quarantine_path).select(*LINE_COLUMNS)),
-        F.col("reason").isNotNull() & (F.col("reason") != F.lit("blank")),
-    )
-    q.write.mode("append").parquet(quarantine_path)
-    parse_csv_lines(_not_yet_in(new, table_path)).select(*PARSED_COLUMNS).write.mode("append").parquet(table_path)
-    new.unpersist()
-    return spark.read.parquet(table_path)
+    run = new_version()
+    found = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    started = table_exists(spark, f"{home}/runs")
+    if started:
+        found = found.join(finished_rows(spark, home, "files"), "file_name", "left_anti")
+    found.write.parquet(f"{home}/files/run={run}")
+    files = spark.read.parquet(f"{home}/files/run={run}")
+    if not started or not files.isEmpty():
+        new = lines.select(*LINE_COLUMNS).join(files, ["file_name", "received_at"], "left_semi")
+        bad = F.col("reason").isNotNull() & (F.col("reason") != F.lit("blank"))
+        filter_computed(with_quarantine_reason(new), bad).write.parquet(f"{home}/quarantine/run={run}")
+        parse_csv_lines(new).select(*PARSED_COLUMNS).write.parquet(f"{home}/points/run={run}")
+        spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{home}/runs")
+    return finished_rows(spark, home, "points")
 
 
 def csv_ingest_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Landed CSV lines turned into a typed point table, each file once (see
     :func:`ingest_csv_lines`); malformed lines are quarantined beside it."""
-    out = out_path or source_home(spark, "csv_ingest", data_dir)
-    return ingest_csv_lines(_lines(spark, data_dir), f"{out}/points", f"{out}/quarantine")
+    return ingest_csv_lines(_lines(spark, data_dir), out_path or source_home(spark, "csv_ingest", data_dir))
 
 
 def outlier_report_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def read_table(
@@ -24,6 +25,18 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``: not if the path is missing or has no data files, as
+    after a first write that was stopped. Any other trouble is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
+
+
 def new_version() -> str:
     """A version name that sorts by creation time and never repeats."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pointscope.functions.numeric import is_finite
 from pointscope.operators.outliers import cluster_centroids, flag_outliers, outlier_flag, residual_stats, centroid_residuals
 from pointscope.plans.common import OUTLIER_STDEV, POINT_COLUMNS
-from pointscope.plans.csv_jobs import PARSED_COLUMNS, ingest_csv_lines
+from pointscope.plans.csv_jobs import finished_rows, ingest_csv_lines
 from pointscope.runtime import join_summary
 from pointscope.sources.points import readings
-from pointscope.sources.tables import read_table, write_table
+from pointscope.sources.tables import read_latest, read_table, table_exists, write_table
 from pointscope.streaming.feed import run_until_caught_up, stream_home, table_stream
 from pointscope.streaming.state import current_window_flags, first_delivery_writer, window_revision_writer
 
@@ -125,12 +125,14 @@ def score_stream(stream: DataFrame, model: DataFrame) -> DataFrame:
 
 def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from April on, streamed and scored against a per-source model learnt from
-    March (saved as a table first); resumes from its checkpoint after a stop."""
+    March. The first run saves the model; after a stop, scoring resumes with that same model."""
     home = stream_home(spark, "flag_new_points", data_dir)
     split = F.to_timestamp_ntz(F.lit(SPLIT))
     pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
-    train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
-    model = write_table(source_model(train), f"{home}/model")
+    if not table_exists(spark, f"{home}/model"):
+        train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
+        write_table(source_model(train), f"{home}/model")
+    model = read_latest(spark, f"{home}/model")
     landed = dedup_points_stream(spark, table_stream(spark, data_dir, "points"), f"{home}/landing")
     stream = spark.readStream.schema(landed.schema).parquet(f"{home}/landing/points")
     later = stream.where((F.col("recorded_at") >= split) & is_finite("x") & is_finite("y"))
@@ -143,10 +145,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV lines ingested continuously: each micro-batch ingests the files it brings
     (first delivery only, files already in the table skipped, malformed lines quarantined)."""
     home = stream_home(spark, "csv_ingest", data_dir)
-    table, quarantine = f"{home}/points", f"{home}/quarantine"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingest_csv_lines(batch.select("file_name", "line_no", "received_at", "line"), table, quarantine)
+        ingest_csv_lines(batch, home)
 
     run_until_caught_up(table_stream(spark, data_dir, "point_lines").writeStream.foreachBatch(ingest), f"{home}/checkpoint")
-    return spark.read.parquet(table).select(*PARSED_COLUMNS)
+    return finished_rows(spark, home, "points")

@@ -11,19 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pointscope.runtime import join_summary
 from pointscope.sources.points import first_deliveries
+from pointscope.sources.tables import table_exists
 
 
 def _existing(df: DataFrame, path: str) -> DataFrame | None:
-    try:
-        return df.sparkSession.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return df.sparkSession.read.parquet(path) if table_exists(df.sparkSession, path) else None
 
 
 def first_delivery_writer(sink: str, horizon_days: int | None = None) -> Callable[[DataFrame, int], None]:
