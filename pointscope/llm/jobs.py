@@ -71,14 +71,21 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_by_words(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of ``SEQUENCE_WORDS`` words; equal texts are duplicates."""
+    """Pack documents into sequences of ``SEQUENCE_WORDS`` words; only equal texts are duplicates.
+
+    Meant for documents that have lost their near duplicates.
+    """
     measured = docs.select("doc_id", "source", count_words("text").alias("n_words"), F.xxhash64("text").alias("cluster"))
     return pack_documents(measured, SEQUENCE_WORDS)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return pack_by_words(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    """The training sequence of every piece of every document; near duplicates are kept apart."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    # The text's hash tells rows without an id apart, so that no two groups get one name.
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "source", count_words("text").alias("n_words"))
+    groups = near_duplicate_groups(docs.select(doc.alias("doc"), "text"), "doc")
+    return pack_documents(groups.select("doc.*", F.col("component_id").alias("cluster")), SEQUENCE_WORDS)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
