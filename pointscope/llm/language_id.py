@@ -4,12 +4,16 @@ A text becomes the unit-length TF-IDF vector of its hashed letter trigrams. Each
 described by several centroids, the clusters of its sample texts, so that a language written
 in different styles is not averaged into one blurred direction. The best cosine names the
 language; a text too far from every centroid is rejected.
+
+A short text has few of a centroid's trigrams, so its cosine is low in any language. Rejection
+therefore looks at closeness: the cosine as a share of the highest one that a text with as many
+different trigrams can reach.
 """
 
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -64,7 +68,7 @@ def cluster_centroids(rows: np.ndarray, k: int, steps: int = 10, seed: int = 42)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights per trigram, centroids with their languages, and each language's least cosine."""
+    """Weights per trigram, centroids with their languages, and each language's least closeness."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -72,8 +76,18 @@ class LanguageModel:
     least: dict[str, float]
 
     def vectors(self, texts) -> np.ndarray:
-        rows = np.stack([trigram_counts(t) for t in texts]) if len(texts) else np.zeros((0, DIMENSIONS))
-        return _unit(np.log1p(rows) * self.weights)
+        return self.weighted(np.stack([trigram_counts(t) for t in texts]) if len(texts) else np.zeros((0, DIMENSIONS)))
+
+    def weighted(self, counts: np.ndarray) -> np.ndarray:
+        return _unit(np.log1p(counts) * self.weights)
+
+    def nearest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(language, cosine, closeness) of each vector's best centroid."""
+        cosines = rows @ self.centroids.T
+        best = np.argmax(cosines, axis=1)
+        cosine = cosines[np.arange(len(rows)), best]
+        reachable = np.sqrt(np.cumsum(np.sort(self.centroids**2, axis=1)[:, ::-1], axis=1))
+        return self.languages[best], cosine, cosine / reachable[best, np.maximum((rows > 0).sum(1), 1) - 1]
 
     def predict(self, texts) -> pd.DataFrame:
         """Columns lang_pred, score (cosine, 0 to 1) and rejected."""
@@ -81,14 +95,42 @@ class LanguageModel:
         blank = ~rows.any(axis=1)
         if not len(self.centroids):
             return pd.DataFrame({"lang_pred": UNDETERMINED, "score": np.zeros(len(rows)), "rejected": True})
-        cosines = rows @ self.centroids.T
-        best = np.argmax(cosines, axis=1)
-        score = np.clip(cosines[np.arange(len(rows)), best], 0, 1)
-        lang = self.languages[best]
-        far = score < np.array([self.least[x] for x in lang], float)
+        lang, cosine, closeness = self.nearest(rows)
+        score = np.clip(cosine, 0, 1)
+        far = closeness < np.array([self.least[x] for x in lang], float)
         return pd.DataFrame({"lang_pred": np.where(blank, UNDETERMINED, lang), "score": np.where(blank, 0.0, score), "rejected": blank | far})
 
 
+def _learn(counts: np.ndarray, names: np.ndarray, clusters: int) -> LanguageModel:
+    """Weights and centroids of labelled trigram counts, without limits."""
+    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
+    rows = _unit(np.log1p(counts) * weights)
+    centroids, languages = [np.zeros((0, DIMENSIONS))], []
+    for name in sorted(set(names)):
+        centroids.append(cluster_centroids(rows[names == name], clusters))
+        languages += [name] * len(centroids[-1])
+    return LanguageModel(weights, np.concatenate(centroids), np.array(languages, object), {})
+
+
+def least_closeness(model: LanguageModel, counts: np.ndarray, names: np.ndarray, clusters: int, tolerance: float) -> dict[str, float]:
+    """For each language, the closeness under which a text is rejected.
+
+    Each language is left out in turn, to see how close texts in an unknown language come to the
+    others. The limit lies between what 99 % of them stay under and what 99 % of the language's
+    own texts reach: at the former for a ``tolerance`` of 0, at the latter for 1, and never above
+    the latter.
+    """
+    strangers = 0.0
+    for name in set(names) if len(set(names)) > 1 else ():
+        others = _learn(counts[names != name], names[names != name], clusters)
+        strangers = max(strangers, float(np.quantile(others.nearest(others.weighted(counts[names == name]))[2], 0.99)))
+    least = {}
+    for name in set(names):
+        own = float(np.quantile(model.nearest(model.weighted(counts[names == name]))[2], 0.01))
+        least[name] = own - (1 - tolerance) * max(own - strangers, 0.0)
+    return least
+
+
 def fit_language_model(
     docs: DataFrame,
     lang: str = "lang",
@@ -98,9 +140,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``sample_per_language`` documents of each language in ``lang``.
 
-    A text is rejected when its cosine is under ``tolerance`` times the cosine that 99 % of its
-    language's sample reaches. Rows without a language or without letters teach nothing; with
-    no usable row the model rejects every text.
+    ``tolerance`` places the limit for rejection between texts in unknown languages and those in
+    known ones (see ``least_closeness``). Rows without a language or without letters teach
+    nothing; with no usable row the model rejects every text.
     """
 
     @F.pandas_udf(BinaryType())
@@ -114,15 +156,8 @@ def fit_language_model(
     rows, names = rows[used], got["label"].to_numpy(object)[used] if len(got) else np.array([], object)
     order = np.lexsort((rows.sum(1), names)) if len(rows) else []
     rows, names = rows[order], names[order]
-    weights = (np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 1).astype(np.float32)
-    rows = _unit(np.log1p(rows) * weights)
-    centroids, languages, least = [np.zeros((0, DIMENSIONS))], [], {}
-    for name in sorted(set(names)):
-        own = rows[names == name]
-        centroids.append(cluster_centroids(own, clusters))
-        languages += [name] * len(centroids[-1])
-        least[name] = tolerance * float(np.quantile((own @ centroids[-1].T).max(1), 0.01))
-    return LanguageModel(weights, np.concatenate(centroids), np.array(languages, object), least)
+    model = _learn(rows, names, clusters)
+    return replace(model, least=least_closeness(model, rows, names, clusters, tolerance))
 
 
 def identified(model: LanguageModel, text: Column | str) -> Column:
