@@ -185,10 +185,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     """``docs`` with one row left of every near-duplicate group, its columns unchanged.
 
     The row with the group's smallest id stays; rows without an id stand behind those that have
-    one. Of rows that repeat an id, only one stays.
+    one. Rows that repeat an id are one document only if their texts are equal too.
     """
-    unnamed = F.lit(2**62) + F.xxhash64(text).bitwiseAND(F.lit(2**60 - 1))
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), unnamed))
+    keyed = docs.withColumn("_key", F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")))
     groups = near_duplicate_groups(keyed, "_key", text)
     kept = groups.where("_key = component_id").select("_key").distinct()
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -80,6 +80,12 @@ def test_groups_and_survivors_with_odd_rows(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 6]
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, "a text of its own"), (1, "quite another thing to read"), (1, "a text of its own"), (2, "a text of its own")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:2])
+
+
 def test_top_k_equals_full_scoring(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.2, (900, 16))
