@@ -12,6 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointscope.llm.centroid_clusters import cluster_vectors
+from pointscope.llm.common_lines import drop_common_lines
+from pointscope.llm.fill_in_middle import digests, fill_in_middle, store_texts
 from pointscope.llm.html_text import article_text
 from pointscope.llm.language_id import LanguageModel, fit_language_model, identified
 from pointscope.llm.near_duplicates import near_duplicate_groups
@@ -126,3 +129,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
     vectors = vectors.select("vec_id", quantised("embedding").alias("vector"))
     return top_k_inner_product(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every 64-component embedding among 16, with the spread of the clusters and a
+    digest of each centroid by which runs can be compared."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).select("vec_id", quantised("embedding").alias("vector"))
+    clustered = cluster_vectors(vectors, width=64, k=16, rounds=3)
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clustered.withColumn("centroid_sha256", F.sha2(numbers, 256)).drop("centroid")
+
+
+def document_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that 10 documents or more share: how many lines it had and
+    lost, and a digest of what is left."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    left = drop_common_lines(docs, fresh_path(spark, "line-runs"), min_docs=10, min_chars=1)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill-in-the-middle sample of every document: its form, where it is cut, and digests of
+    the sample and of the text that it gives back."""
+    store = store_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), fresh_path(spark, "framed-texts"))
+    samples = fill_in_middle(store, seed=1)
+    lengths = [F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars")]
+    return samples.select("doc_id", "n", "form", *lengths, digests("sample", "form").alias("digests")).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "digests.*")
