@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointscope.functions.numeric import normalize_zero
+from pointscope.functions.numeric import is_finite, normalize_zero
+from pointscope.runtime import join_summary
 from pointscope.sources.points import first_deliveries
 
 _INF = float("inf")
@@ -105,3 +106,25 @@ def quarantine_reason(x: str = "x", y: str = "y") -> F.Column:
         .when(F.isnan(cx) | F.isnan(cy), F.lit("nan"))
         .when((F.abs(cx) == F.lit(_INF)) | (F.abs(cy) == F.lit(_INF)), F.lit("infinite"))
     )
+
+
+def source_quality(catalogue: DataFrame, readings: DataFrame, flags: DataFrame) -> DataFrame:
+    """One row for every source that is in the catalogue or has readings: what it delivered.
+
+    ``readings`` has each reading once, usable or not; ``flags`` has ``outlier`` for the usable ones.
+    Readings without a source form one row, and sources without readings have zero counts. Readings
+    taken after their source's ``retired_at`` count as ``after_retired``.
+    """
+    dated = join_summary(readings, catalogue.select("source_id", "retired_at"), ["source_id"], how="left")
+    counts = dated.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(~is_finite("x") | ~is_finite("y")).alias("unusable"),
+        F.count_if(F.col("recorded_at") > F.col("retired_at")).alias("after_retired"),
+        F.max("recorded_at").alias("last_recorded_at"),
+    )
+    flagged = flags.groupBy(F.col("source_id").alias("_flagged_id")).agg(F.sum("outlier").alias("outliers"))
+    counts = counts.join(flagged, F.col("source_id").eqNullSafe(F.col("_flagged_id")), "left").withColumnRenamed("source_id", "_id")
+    known = catalogue.select("source_id", "source_code", "site")
+    both = known.join(counts, F.col("source_id").eqNullSafe(F.col("_id")), "full")
+    zero = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("delivered", "unusable", "outliers", "after_retired")}
+    return both.select(F.coalesce("source_id", "_id").alias("source_id"), "source_code", "site", *zero.values(), "last_recorded_at")

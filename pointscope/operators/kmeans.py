@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from pointscope.runtime import broadcast_row_limit
-
 
 def _features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
@@ -155,28 +153,32 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return nearest, d2
 
 
-def centre_means(df: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]]) -> dict[int, list[float]]:
-    """The mean of the rows nearest to each centre, for centres that have any.
+def centre_means(df: DataFrame, cols: Sequence[str], models: Sequence[Sequence[Sequence[float]]]) -> dict[tuple[int, int], list[float]]:
+    """For several sets of centres at once: the mean of the rows nearest to each centre, by
+    (number of the set, number of the centre), for centres that have any.
 
-    Each task adds up its rows and returns one row per centre, so no reading leaves it.
+    The rows are read once for all sets. Each task adds up its rows and returns one row per
+    centre, so no reading leaves it.
     """
     cols = list(cols)
-    sent = df.sparkSession.sparkContext.broadcast(np.asarray(centres, dtype="float64"))
+    sent = df.sparkSession.sparkContext.broadcast([np.asarray(centres, dtype="float64") for centres in models])
     sums = [f"sum_{j}" for j in range(len(cols))]
+    names = ["model", "centre", "n", *sums]
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k = len(sent.value)
-        total = np.zeros((len(cols) + 1, k))
+        totals = [np.zeros((len(cols) + 1, len(centres))) for centres in sent.value]
         for batch in batches:
             points = _matrix(batch, cols)
-            nearest, _ = nearest_centres(points, sent.value)
-            total += [np.bincount(nearest, weights, k) for weights in (np.ones(len(points)), *points.T)]
-        used = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], names=["centre", "n", *sums])
+            for total, centres in zip(totals, sent.value):
+                nearest, _ = nearest_centres(points, centres)
+                total += [np.bincount(nearest, weights, len(centres)) for weights in (np.ones(len(points)), *points.T)]
+        for number, total in enumerate(totals):
+            used = np.flatnonzero(total[0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), number)), pa.array(used), *map(pa.array, total[:, used])], names=names)
 
-    parts = df.select(*cols).mapInArrow(add_up, "centre long, n double, " + ", ".join(f"{s} double" for s in sums))
-    means = parts.groupBy("centre").agg(*[(F.sum(s) / F.sum("n")).alias(s) for s in sums])
-    return {r["centre"]: [r[s] for s in sums] for r in means.collect()}
+    parts = df.select(*cols).mapInArrow(add_up, "model long, centre long, n double, " + ", ".join(f"{s} double" for s in sums))
+    means = parts.groupBy("model", "centre").agg(*[(F.sum(s) / F.sum("n")).alias(s) for s in sums])
+    return {(r["model"], r["centre"]): [r[s] for s in sums] for r in means.collect()}
 
 
 def hash_seed_centres(df: DataFrame, cols: Sequence[str], id_col: str, k: int) -> list[list[float]]:
@@ -191,24 +193,34 @@ def hash_seed_centres(df: DataFrame, cols: Sequence[str], id_col: str, k: int) -
     return [[float(r[c]) for c in cols] for r in first]
 
 
-def lloyd_kmeans(
-    df: DataFrame, cols: Sequence[str], k: int, steps: int = 5, id_col: str = "point_id", out: str = "cluster"
-) -> tuple[DataFrame, list[list[float]]]:
-    """Reproducible k-means: hash-seeded centres, ``steps`` Lloyd updates, final assignment.
+def lloyd_centres(df: DataFrame, cols: Sequence[str], ks: Sequence[int], steps: int = 5, id_col: str = "point_id") -> list[list[list[float]]]:
+    """Centres of one reproducible k-means for each ``k`` in ``ks``, all moved in the same passes.
 
-    An update moves each centre to the mean of its rows; a centre with no rows stays. The
-    result does not depend on partitioning or row order (up to floating-point summation).
+    The runs share the order of their hash seeds: each starts from the first ``k``.
     """
     data = training_set(df.select(id_col, *cols))
     try:
-        centres = hash_seed_centres(data, cols, id_col, k)
-        if not centres:
+        seeds = hash_seed_centres(data, cols, id_col, max(ks))
+        if not seeds:
             raise ValueError("k-means needs at least one row")
+        models = [seeds[:k] for k in ks]
         for _ in range(steps):
-            for number, mean in centre_means(data, cols, centres).items():
-                centres[number] = mean
+            for (model, centre), mean in centre_means(data, cols, models).items():
+                models[model][centre] = mean
     finally:
         data.unpersist()
+    return models
+
+
+def lloyd_kmeans(
+    df: DataFrame, cols: Sequence[str], k: int, steps: int = 5, id_col: str = "point_id", out: str = "cluster"
+) -> tuple[DataFrame, list[list[float]]]:
+    """Reproducible k-means: hash-seeded centres, ``steps`` Lloyd updates, final assignment.
+
+    An update moves each centre to the mean of its rows; a centre with no rows stays. The
+    result does not depend on partitioning or row order (up to floating-point summation).
+    """
+    (centres,) = lloyd_centres(df, cols, [k], steps, id_col)
     return assign_nearest(df, cols, centres, out=out), centres
 
 
@@ -233,9 +245,6 @@ def bisect_centroids(
     One row per centroid with all its columns plus ``group_id``; rows are not weighted by
     cluster size. Fewer than ``n`` groups may come out.
     """
-    rows = centroids.count()
-    if rows > broadcast_row_limit(centroids.sparkSession):
-        raise ValueError("bisecting is meant for centroids, not for raw points")
     data = _features(centroids, cols)
     model = BisectingKMeans(k=n, seed=seed, featuresCol="features", predictionCol=out).fit(data)
     return model.transform(data).drop("features").withColumn(out, F.col(out).cast("int"))
@@ -249,6 +258,7 @@ __all__ = [
     "fit_kmeans",
     "hash_seed_centres",
     "kmeans_cluster",
+    "lloyd_centres",
     "lloyd_kmeans",
     "model_centres",
 ]

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pointscope.operators.kmeans import kmeans_cluster
 from pointscope.operators.linkage import relabel_clusters, single_link
@@ -51,10 +50,13 @@ def cluster_points(
 
 
 def link_clusters(cp: ClusteredPoints, n_groups: int = 5) -> ClusteredPoints:
-    """Add ``group_id``: single linkage of the clusters' means into ``min(n_groups, m)`` groups."""
+    """Add ``group_id``: single linkage of the clusters' means into ``min(n_groups, m)`` groups.
+
+    The linkage runs once, here: the points are joined to its result of at most ``k`` rows.
+    """
     means = Summary(cluster_centroids(cp.points, cp.scaled_cols, ["cluster"], count_col=None, suffix=""))
-    mapping = single_link(means.df, "cluster", cp.scaled_cols, n_groups)
-    mapping = mapping.select(F.col("cluster").cast("int").alias("cluster"), "group_id")
+    groups = single_link(means.df, "cluster", cp.scaled_cols, n_groups).collect()
+    mapping = cp.points.sparkSession.createDataFrame([(int(g.cluster), g.group_id) for g in groups], "cluster int, group_id int")
     grouped = relabel_clusters(cp.points, mapping, "cluster", rows=cp.clusters)
     return ClusteredPoints(grouped, cp.bounds, cp.scaled_cols, cp.clusters, means)
 

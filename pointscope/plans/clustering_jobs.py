@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointscope.operators.consensus import outlier_votes
 from pointscope.operators.kmeans import (
     assign_nearest,
     bisect_centroids,
@@ -19,6 +22,7 @@ from pointscope.operators.outliers import cluster_centroids
 from pointscope.operators.pipeline import cluster_points, link_clusters, outlier_report
 from pointscope.operators import profiles
 from pointscope.operators.scaling import Bounds, min_max_scale
+from pointscope.operators.silhouette import silhouette
 from pointscope.plans.common import (
     FINE_CLUSTERS,
     GRID_BINS,
@@ -34,6 +38,9 @@ from pointscope.sources.tables import read_table, write_table
 
 SCALED = ["x_s", "y_s"]
 
+#: Numbers of fine clusters that vote on outliers.
+VOTING_CLUSTERS = (50, 100, 150, 200, 250)
+
 
 def kmeans_fine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled readings over-clustered into at most 150 clusters with MLlib k-means."""
@@ -74,6 +81,24 @@ def outlier_report_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select("point_id", "x", "y", "cluster", "group_id", "outlier")
 
 
+def outlier_consensus(
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = VOTING_CLUSTERS, n_stdev: float = OUTLIER_STDEV
+) -> DataFrame:
+    """How many of several runs, each with another number of fine clusters, flag each reading, so
+    that no flag hangs on one choice of ``k``."""
+    s, _ = scaled_readings(spark, data_dir)
+    return outlier_votes(s, SCALED, ks, n_stdev).select("point_id", "source_id", "x", "y", "votes")
+
+
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well separated the reproducible job's fine clusters and linked groups are, on scaled
+    values: a mean score from -1 to 1 per cluster, per group and over all readings."""
+    r = load_readings(spark, data_dir, keep=())
+    cp = link_clusters(cluster_points(r, ["x", "y"], FINE_CLUSTERS, "lloyd"), MERGED_GROUPS)
+    levels = [silhouette(cp.points, SCALED, label).select(F.lit(level).alias("level"), "*") for level, label in (("cluster", "cluster"), ("group", "group_id"))]
+    return levels[0].unionByName(levels[1])
+
+
 def cluster_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its fine cluster and single-linkage group, scaled x and y."""
     r = load_readings(spark, data_dir, keep=())

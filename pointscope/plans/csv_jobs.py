@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscope.functions.numeric import is_finite
+from pointscope.operators.model import fit_model, judge, label_with_model
 from pointscope.operators.pipeline import outlier_report
 from pointscope.plans.common import FINE_CLUSTERS, KMEANS_SEED, MERGED_GROUPS, OUTLIER_STDEV, load_readings
 from pointscope.runtime import filter_computed, fresh_path, source_home, work_path
@@ -21,6 +22,7 @@ from pointscope.sources.tables import new_version, read_table, table_exists, wri
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
 PARSED_COLUMNS = ["file_name", "line_no", "received_at", "_c0", "_c1"]
+COORDINATES = ["_c0", "_c1"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +152,39 @@ def csv_ingest_to_table(spark: SparkSession, data_dir: str, out_path: str | None
     return ingest_csv_lines(_lines(spark, data_dir), out_path or source_home(spark, "csv_ingest", data_dir))
 
 
+def finite_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines that are two finite numbers, parsed; equal lines each count."""
+    return filter_computed(parse_csv_lines(lines), is_finite("_c0") & is_finite("_c1"))
+
+
+def csv_score_new_files(
+    spark: SparkSession, data_dir: str, split: str = "2026-04-01 00:00:00", model_path: str | None = None
+) -> DataFrame:
+    """Learn the whole job's model from files landed before ``split`` and save it; label the lines of
+    later files with the saved model, without refitting.
+
+    The model is a table at ``model_path`` (``read_latest`` reads it), so later runs can label further
+    files with :func:`pointscope.operators.model.label_with_model`. New files never change the rows of
+    the training files. Without training files the labels are null.
+    """
+    kept = finite_lines(first_file_deliveries(_lines(spark, data_dir))).persist()
+    kept = kept.withColumn("is_new", F.col("received_at") >= F.to_timestamp_ntz(F.lit(split)))
+    train = kept.where(~F.col("is_new")).withColumn("line_id", F.concat_ws(":", "file_name", "line_no"))
+    labelled, model = fit_model(train, COORDINATES, FINE_CLUSTERS, MERGED_GROUPS, "line_id")
+    saved = write_table(model, model_path or work_path(spark, "csv_score_new_files"))
+    old = judge(labelled.drop("line_id"), COORDINATES, saved, OUTLIER_STDEV)
+    every = old.unionByName(label_with_model(kept.where(F.col("is_new")), COORDINATES, saved, OUTLIER_STDEV))
+    return every.select("file_name", "line_no", "is_new", *COORDINATES, "cluster", "group_id", "d2", "outlier")
+
+
 def outlier_report_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The project's job read from landed CSV: first delivery of each file, finite pairs kept
     (duplicate lines count), 150 clusters, 5 groups, 5-deviation flags; written as a table.
 
     The scaling bounds are written beside it (``<table>_bounds``: column, lo, hi), to restore
     the units of scaled values."""
-    first = first_file_deliveries(_lines(spark, data_dir))
-    parsed = parse_csv_lines(first.select("file_name", "line_no", "line"), keep=["file_name", "line_no"])
-    kept = filter_computed(parsed, is_finite("_c0") & is_finite("_c1")).persist()
-    f, bounds = outlier_report(kept, ["_c0", "_c1"], FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, seed=KMEANS_SEED)
+    kept = finite_lines(first_file_deliveries(_lines(spark, data_dir)).drop("received_at")).persist()
+    f, bounds = outlier_report(kept, COORDINATES, FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, seed=KMEANS_SEED)
     result = f.select("file_name", "line_no", "_c0", "_c1", "cluster", "group_id", "outlier")
     target = out_path or work_path(spark, "outlier_report_csv")
     write_table(bounds.to_frame(spark), f"{target}_bounds")

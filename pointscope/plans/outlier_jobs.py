@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointscope.functions.numeric import is_finite
+from pointscope.operators.audits import source_quality
 from pointscope.operators.outliers import (
     centroid_residuals as residuals_of,
 )
@@ -19,9 +21,10 @@ from pointscope.operators.outliers import (
     zscores,
 )
 from pointscope.operators.scaling import min_max_scale
-from pointscope.plans.common import OUTLIER_STDEV, scaled_readings
-from pointscope.runtime import work_path
-from pointscope.sources.points import readings
+from pointscope.operators.trimming import trim_outliers
+from pointscope.plans.common import OUTLIER_STDEV, load_readings, scaled_readings
+from pointscope.runtime import fresh_path, work_path
+from pointscope.sources.points import first_deliveries, readings
 from pointscope.sources.tables import read_table, write_table
 
 SCALED = ["x_s", "y_s"]
@@ -138,3 +141,25 @@ def late_row_flag_changes(spark: SparkSession, data_dir: str, cutoff: str = "202
     return b.join(a, "point_id").where(F.col("outlier_a") != F.col("outlier_b")).select(
         "point_id", "source_id", "outlier_a", "outlier_b"
     )
+
+
+def trim_outliers_repeatedly(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every reading with the round that flagged it against its source, null if none did.
+
+    Flagged readings leave before the next round, so that huge spikes no longer hide smaller
+    outliers. The readings that remain are written as a clean table.
+    """
+    r = load_readings(spark, data_dir)
+    flagged, rest = trim_outliers(r, ["x", "y"], BY_SOURCE, fresh_path(spark, "trim-outliers"), OUTLIER_STDEV)
+    r.unpersist()
+    clean = write_table(rest, out_path or work_path(spark, "trimmed_readings"))
+    return flagged.unionByName(clean.withColumn("round", F.lit(None).cast("int"))).select("point_id", "source_id", "x", "y", "round")
+
+
+def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source of the catalogue or the feed: readings delivered, unusable, unusual for the source
+    and taken after it was retired, and when it last reported."""
+    pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
+    every = first_deliveries(pts).persist()
+    usable, _ = min_max_scale(every.where(is_finite("x") & is_finite("y")), ["x", "y"], suffix="_s")
+    return source_quality(read_table(spark, data_dir, "sources"), every, flag_outliers(usable, SCALED, BY_SOURCE, OUTLIER_STDEV))

@@ -7,7 +7,7 @@ rather than failing the job, however long it is or however many fields it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -18,10 +18,14 @@ from pointscope.functions.text import clean_field, csv_field, field_to_double, h
 CSV_POINT_SCHEMA = StructType([StructField("_c0", DoubleType()), StructField("_c1", DoubleType())])
 
 
-def _typed(df: DataFrame, keep: list[str], raw0: Column, raw1: Column) -> DataFrame:
-    """Clean the two raw fields in one projection and convert them in the next."""
-    cleaned = df.select(*keep, clean_field(raw0).alias("__f0"), clean_field(raw1).alias("__f1"))
-    return cleaned.select(*keep, field_to_double(F.col("__f0")).alias("_c0"), field_to_double(F.col("__f1")).alias("_c1"))
+def _fields(df: DataFrame, keep: list[str], line_col: str) -> DataFrame:
+    """``keep`` and the first two fields of each line, cleaned, as ``__f0`` and ``__f1``.
+
+    The raw fields are cut out in a projection of their own, so that each is found once however
+    often the cleaning looks at it.
+    """
+    raw = df.select(*keep, csv_field(line_col, 0).alias("__r0"), csv_field(line_col, 1).alias("__r1"))
+    return raw.select(*keep, clean_field(F.col("__r0")).alias("__f0"), clean_field(F.col("__r1")).alias("__f1"))
 
 
 def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -31,7 +35,8 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] |
     not a number. NaN and infinities are kept for the caller to judge.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    return _typed(lines.where(F.col(line_col) != F.lit("")), keep, csv_field(line_col, 0), csv_field(line_col, 1))
+    cleaned = _fields(lines.where(F.col(line_col) != F.lit("")), keep, line_col)
+    return cleaned.select(*keep, field_to_double(F.col("__f0")).alias("_c0"), field_to_double(F.col("__f1")).alias("_c1"))
 
 
 def first_file_deliveries(
@@ -84,12 +89,7 @@ def with_quarantine_reason(lines: DataFrame, line_col: str = "line", out: str =
     own projection so the fields are cut out and cleaned once per line.
     """
     keep = lines.columns
-    cleaned = lines.select(
-        *keep,
-        has_two_csv_fields(line_col).alias("__pair"),
-        clean_field(csv_field(line_col, 0)).alias("__f0"),
-        clean_field(csv_field(line_col, 1)).alias("__f1"),
-    )
+    cleaned = _fields(lines.withColumn("__pair", has_two_csv_fields(line_col)), [*keep, "__pair"], line_col)
     typed = cleaned.select(
         *keep, "__pair", "__f0", "__f1", field_to_double(F.col("__f0")).alias("__v0"), field_to_double(F.col("__f1")).alias("__v1")
     )
