@@ -1,126 +1,127 @@
 """Streaming jobs over the feed tables; each runs its stream until caught up and returns its
 result table. Rerunning a job resumes from its checkpoint, so rows already processed are not
-processed again."""
+processed again, and no batch reads the readings of earlier ones unless its result needs them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointscope.functions.numeric import is_finite
-from pointscope.operators.outliers import cluster_centroids, flag_outliers, outlier_flag, residual_stats, centroid_residuals
+from pointscope.functions.numeric import is_finite, squared_distance
+from pointscope.operators.moments import central_moments, merge_moments, spread_from_moments
+from pointscope.operators.outliers import flag_outliers, outlier_flag
+from pointscope.operators.scaling import group_bounds
 from pointscope.plans.common import OUTLIER_STDEV, POINT_COLUMNS
 from pointscope.plans.csv_jobs import finished_rows, ingest_csv_lines
 from pointscope.runtime import join_summary
 from pointscope.sources.points import readings
 from pointscope.sources.tables import read_latest, read_table, table_exists, write_table
 from pointscope.streaming.feed import run_until_caught_up, stream_home, table_stream
-from pointscope.streaming.state import current_window_flags, first_delivery_writer, window_revision_writer
+from pointscope.streaming.state import run_over_new_readings, snapshot
 
 SPLIT = "2026-04-01 00:00:00"
+BY_SOURCE = ["source_id"]
 
 
-def dedup_points_stream(spark: SparkSession, points: DataFrame, home: str, horizon_days: int | None = None) -> DataFrame:
-    """Run the first-delivery stream of ``points`` into ``<home>/points``; return that table.
+def _usable(new: DataFrame) -> DataFrame:
+    return new.where(is_finite("x") & is_finite("y"))
 
-    ``horizon_days`` limits how late a repeat is still recognised; by default there is no limit.
-    """
-    sink = f"{home}/points"
-    run_until_caught_up(points.writeStream.foreachBatch(first_delivery_writer(sink, horizon_days)), f"{home}/checkpoint")
-    return spark.read.parquet(sink).select(*POINT_COLUMNS)
+
+def dedup_points_stream(spark: SparkSession, points: DataFrame, home: str) -> DataFrame:
+    """Run the first-delivery stream of ``points`` into ``<home>/points``; return that table."""
+    run_over_new_readings(points, home, lambda new: {"points": new})
+    return finished_rows(spark, home, "points").select(*POINT_COLUMNS)
 
 
 def stream_points_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed feed streamed with deliveries repeated within a week dropped (first one kept)."""
-    home = stream_home(spark, "points_dedup", data_dir)
-    return dedup_points_stream(spark, table_stream(spark, data_dir, "points"), home, horizon_days=7)
-
-
-def running_bounds_stream(spark: SparkSession, landed: DataFrame, home: str) -> DataFrame:
-    """Per-source count and bounds of x and y over a stream of first deliveries, kept in
-    Spark's state store and written in full (one row per source) after every batch."""
-    usable = landed.where(is_finite("x") & is_finite("y"))
-    agg = usable.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-        F.min("y").alias("y_min"),
-        F.max("y").alias("y_max"),
-    )
-    sink = f"{home}/bounds"
+    """The typed feed streamed with repeated deliveries dropped, however late they come."""
+    return dedup_points_stream(spark, table_stream(spark, data_dir, "points"), stream_home(spark, "points_dedup", data_dir))
+
 
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        # Each batch appends the complete table (one row per source) under its batch id; a
-        # replayed batch appends identical rows, which the reader collapses.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+def running_bounds_stream(spark: SparkSession, points: DataFrame, home: str) -> DataFrame:
+    """Per-source count and bounds of x and y: each batch's are merged into the last table."""
 
-    run_until_caught_up(agg.writeStream.outputMode("complete").foreachBatch(snapshot), f"{home}/bounds_checkpoint")
-    snapshots = spark.read.parquet(sink)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id").distinct()
+    def update(new: DataFrame) -> dict[str, DataFrame]:
+        found = group_bounds(_usable(new), ["x", "y"], BY_SOURCE, extra=[F.count(F.lit(1)).alias("readings")])
+        if (before := snapshot(spark, home, "bounds")) is not None:
+            low = [F.min(c).alias(c) for c in ("x_min", "y_min")]
+            high = [F.max(c).alias(c) for c in ("x_max", "y_max")]
+            found = found.unionByName(before).groupBy("source_id").agg(F.sum("readings").alias("readings"), *low, *high)
+        return {"bounds": found}
+
+    run_over_new_readings(points, home, update)
+    return snapshot(spark, home, "bounds").select("source_id", "readings", "x_min", "x_max", "y_min", "y_max")
 
 
 def stream_running_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-source reading counts and coordinate bounds kept up to date as the feed streams.
+    """Per-source reading counts and coordinate bounds kept up to date as the feed streams."""
+    return running_bounds_stream(spark, table_stream(spark, data_dir, "points"), stream_home(spark, "running_bounds", data_dir))
+
+
+def residual_stats_stream(spark: SparkSession, points: DataFrame, home: str) -> DataFrame:
+    """Per-source centroid and spread of squared distances to it, in original units.
 
-    Two chained streams: first deliveries land in a table, and a streaming aggregation over
-    that table's new files keeps the bounds, so repeats never raise a count.
+    Every batch adds its own central moments to those kept so far, one row per source; earlier
+    readings are not read again.
     """
-    home = stream_home(spark, "running_bounds", data_dir)
-    dedup_points_stream(spark, table_stream(spark, data_dir, "points"), home)
-    landed = spark.readStream.schema(spark.read.parquet(f"{home}/points").schema).parquet(f"{home}/points")
-    return running_bounds_stream(spark, landed, home)
+
+    def update(new: DataFrame) -> dict[str, DataFrame]:
+        found, before = central_moments(_usable(new), "x", "y", BY_SOURCE), snapshot(spark, home, "moments")
+        return {"moments": found if before is None else merge_moments(found.unionByName(before), BY_SOURCE)}
+
+    run_over_new_readings(points, home, update)
+    return spread_from_moments(snapshot(spark, home, "moments"), BY_SOURCE)
 
 
 def stream_residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-source centroid and spread of squared distances to it, in original units, over
-    the readings landed by the stream so far.
+    """Each source's centroid and the spread of squared distances around it, kept up to date as
+    the feed streams."""
+    return residual_stats_stream(spark, table_stream(spark, data_dir, "points"), stream_home(spark, "residual_stats", data_dir))
+
 
-    The stream keeps the landed readings current; the statistics are then two exact passes
-    over them (centroid, then spread around it), because a spread about a moving centroid
-    cannot be updated exactly from running sums at these magnitudes.
+def window_flags_stream(spark: SparkSession, points: DataFrame, home: str) -> DataFrame:
+    """Flags of readings against their source's readings of the same day, in original units.
+
+    Readings are kept by the day they were taken. A batch reads only the days it brings readings
+    for and writes all their flags anew, so a late reading revises its day; of each day, the flags
+    of the last batch count.
     """
-    home = stream_home(spark, "residual_stats", data_dir)
-    landed = dedup_points_stream(spark, table_stream(spark, data_dir, "points"), home)
-    r = landed.where(is_finite("x") & is_finite("y")).select("point_id", "source_id", "x", "y")
-    cent = cluster_centroids(r, ["x", "y"], ["source_id"], count_col=None)
-    stats = residual_stats(centroid_residuals(r, ["x", "y"], ["source_id"]), ["source_id"])
-    return join_summary(stats, cent, ["source_id"]).select("source_id", "readings", "x_mean", "y_mean", "mean_d2", "std_d2")
 
+    def update(new: DataFrame) -> dict[str, DataFrame]:
+        mine = _usable(new).select("point_id", "source_id", "x", "y", F.to_date("recorded_at").alias("day"))
+        touched, days = mine, [r.day for r in mine.select("day").distinct().collect()]
+        if table_exists(spark, f"{home}/runs"):
+            touched = mine.unionByName(finished_rows(spark, home, "readings").where(F.col("day").isin(days)).select(*mine.columns))
+        flags = flag_outliers(touched, ["x", "y"], ["source_id", "day"], OUTLIER_STDEV)
+        return {"readings": mine, "flags": flags.select("point_id", "source_id", "d2", "outlier", "day")}
 
-def _window_flags(touched: DataFrame) -> DataFrame:
-    usable = touched.where(is_finite("x") & is_finite("y")).select("point_id", "source_id", "day", "x", "y")
-    f = flag_outliers(usable, ["x", "y"], ["source_id", "day"], OUTLIER_STDEV)
-    return f.select("point_id", "source_id", "day", "d2", "outlier")
+    run_over_new_readings(points, home, update, {"readings": "day", "flags": "day"})
+    runs = spark.read.parquet(f"{home}/runs")
+    flags = spark.read.parquet(f"{home}/flags").join(F.broadcast(runs), "run")
+    last = flags.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return flags.join(F.broadcast(last), ["day", "batch_id"]).select("point_id", "source_id", "day", "d2", "outlier")
 
 
 def stream_windowed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings flagged against their source's readings of the same day, in original units;
     a late reading revises its window's flags when it arrives."""
-    home = stream_home(spark, "windowed_outliers", data_dir)
-    writer = window_revision_writer(f"{home}/points", f"{home}/flags", _window_flags)
-    run_until_caught_up(table_stream(spark, data_dir, "points").writeStream.foreachBatch(writer), f"{home}/checkpoint")
-    return current_window_flags(spark, f"{home}/flags").select("point_id", "source_id", "day", "d2", "outlier")
+    return window_flags_stream(spark, table_stream(spark, data_dir, "points"), stream_home(spark, "windowed_outliers", data_dir))
 
 
 def source_model(train: DataFrame) -> DataFrame:
     """Per-source model in original units: centroid and mean and population std of d2."""
-    cent = cluster_centroids(train, ["x", "y"], ["source_id"], count_col=None)
-    stats = residual_stats(centroid_residuals(train, ["x", "y"], ["source_id"]), ["source_id"])
-    return join_summary(stats, cent, ["source_id"]).select("source_id", "x_mean", "y_mean", "mean_d2", "std_d2")
+    return spread_from_moments(central_moments(train, "x", "y", BY_SOURCE), BY_SOURCE).drop("readings")
 
 
-def score_stream(stream: DataFrame, model: DataFrame) -> DataFrame:
-    """Score streaming readings against a saved per-source model (stream-static join).
+def score_readings(new: DataFrame, model: DataFrame) -> DataFrame:
+    """Squared distance to the centroid of the reading's source, and the flag by that source's spread.
 
     A reading whose source is null or not in the model gets null d2 and flag.
     """
-    scored = stream.join(model, "source_id", "left")
-    d2 = (F.col("x") - F.col("x_mean")) * (F.col("x") - F.col("x_mean")) + (F.col("y") - F.col("y_mean")) * (
-        F.col("y") - F.col("y_mean")
-    )
+    scored = join_summary(new.withColumn("_source", F.col("source_id")), model.where("source_id is not null"), ["source_id"], how="left")
+    d2 = squared_distance(["x", "y"], ["x_mean", "y_mean"])
     flag = F.when(F.col("x_mean").isNotNull(), outlier_flag(d2, F.col("mean_d2"), F.col("std_d2"), OUTLIER_STDEV))
-    return scored.select("point_id", "source_id", d2.alias("d2"), flag.cast("int").alias("outlier"))
+    return scored.select("point_id", F.col("_source").alias("source_id"), d2.alias("d2"), flag.cast("int").alias("outlier"))
 
 
 def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +129,14 @@ def stream_flag_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     March. The first run saves the model; after a stop, scoring resumes with that same model."""
     home = stream_home(spark, "flag_new_points", data_dir)
     split = F.to_timestamp_ntz(F.lit(SPLIT))
-    pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
     if not table_exists(spark, f"{home}/model"):
-        train = readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))
-        write_table(source_model(train), f"{home}/model")
+        pts = read_table(spark, data_dir, "points", ["point_id", "source_id", "recorded_at", "arrived_at", "x", "y"])
+        write_table(source_model(readings(pts.where(F.col("recorded_at") < split), keep=("source_id",))), f"{home}/model")
     model = read_latest(spark, f"{home}/model")
-    landed = dedup_points_stream(spark, table_stream(spark, data_dir, "points"), f"{home}/landing")
-    stream = spark.readStream.schema(landed.schema).parquet(f"{home}/landing/points")
-    later = stream.where((F.col("recorded_at") >= split) & is_finite("x") & is_finite("y"))
-    sink = f"{home}/scores"
-    run_until_caught_up(score_stream(later, model).writeStream.format("parquet").option("path", sink), f"{home}/score_checkpoint")
-    return spark.read.parquet(sink)
+    run_over_new_readings(
+        table_stream(spark, data_dir, "points"), home, lambda new: {"scores": score_readings(_usable(new).where(F.col("recorded_at") >= split), model)}
+    )
+    return finished_rows(spark, home, "scores")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
