@@ -10,20 +10,21 @@ The tree is found by spanning-forest filtering (Lattanzi, Moseley, Suri and Vass
 2011): the ``m(m-1)/2`` edges are hashed into buckets of bounded size, each bucket keeps only
 its minimum spanning forest (at most ``m - 1`` edges), and the survivors are merged and
 filtered again until one bucket remains. An edge dropped from a bucket is the heaviest on a
-cycle there, so it is not in the tree. Only the final tree, at most ``m - 1`` edges, is
-handled in one task.
+cycle there, so it is not in the tree. The tree's edges are then merged in order, part by part
+(:func:`merge_parts`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pointscope.functions.numeric import squared_distance
-from pointscope.runtime import broadcast_row_limit, join_summary
+from pointscope.runtime import broadcast_row_limit, checkpoint_dir, join_summary
 
 EDGE_SCHEMA = StructType(
     [StructField("a", LongType(), False), StructField("b", LongType(), False), StructField("d2", DoubleType())]
@@ -93,100 +94,125 @@ def minimum_spanning_forest(edges: DataFrame, bucket_edges: int = DEFAULT_BUCKET
             return kept
         kept = kept.checkpoint()
         new_count = kept.count()
-        if new_count >= count:
-            raise ValueError("spanning-forest filtering made no progress; raise bucket_edges")
+        if new_count > count // 2:
+            bucket_edges *= 2  # small buckets hold few cycles; larger ones drop more edges
         current, count = kept, new_count
 
 
-def _union_closure(ns: Sequence[int] | None, sequence: bool):
-    """Self-contained pandas function over the tree: merge order, or group labels per n."""
+#: Merges worked out in one task; later ones start from the groups that those left.
+MERGES_AT_ONCE = 1_000_000
 
-    def run(pdf):
+MERGE_SCHEMA = "step long, low long, high long, d2 double, size long"
+
+
+def _merge_closure(first_step: int):
+    """A self-contained function that joins groups along tree edges, in their order."""
+
+    def merge(pdf):
         import pandas as pd
 
-        verts = sorted(int(v) for v in pdf.loc[pdf["a"] == pdf["b"], "a"].tolist())
-        edges = pdf[pdf["a"] != pdf["b"]].sort_values(["d2", "a", "b"], kind="mergesort")
-        parent = {v: v for v in verts}
-        size = {v: 1 for v in verts}
+        pdf = pdf.sort_values(["d2", "a", "b"], kind="mergesort")
+        root: dict = {}
+        size = dict(zip(pdf["group_a"], pdf["size_a"])) | dict(zip(pdf["group_b"], pdf["size_b"]))
 
         def find(v):
-            root = v
-            while parent[root] != root:
-                root = parent[root]
-            while parent[v] != root:
-                parent[v], v = root, parent[v]
-            return root
+            top = v
+            while root.get(top, top) != top:
+                top = root[top]
+            while root.get(v, v) != top:
+                root[v], v = top, root[v]
+            return top
 
-        def union(a, b):
-            ra, rb = find(a), find(b)
-            lo, hi = min(ra, rb), max(ra, rb)
-            parent[hi] = lo
-            size[lo] += size[hi]
-            return lo, hi, size[lo]
-
-        steps = list(zip(edges["a"].astype("int64").tolist(), edges["b"].astype("int64").tolist(), edges["d2"].tolist()))
-        if sequence:
-            rows = []
-            for i, (a, b, d2) in enumerate(steps, start=1):
-                lo, hi, sz = union(a, b)
-                rows.append((i, lo, hi, d2, sz))
-            return pd.DataFrame(rows, columns=["step", "low", "high", "d2", "size"])
-        out = []
-        m = len(verts)
-        done = 0
-        for n in sorted(set(ns), reverse=True):
-            target = max(0, m - n)
-            while done < min(target, len(steps)):
-                a, b, _ = steps[done]
-                union(a, b)
-                done += 1
-            roots = sorted({find(v) for v in verts})
-            label = {r: i for i, r in enumerate(roots)}
-            out += [(v, n, label[find(v)]) for v in verts]
-        return pd.DataFrame(out, columns=["id", "n", "group_id"])
-
-    return run
-
-
-def _tree_input(tree: DataFrame, vertices: DataFrame, id_col: str) -> DataFrame:
-    rows = vertices.count()
-    if rows > broadcast_row_limit(vertices.sparkSession):
-        raise ValueError("linkage is meant for centroids; too many vertices for one task")
-    v = vertices.select(F.col(id_col).cast("long").alias("a"))
-    v = v.select("a", F.col("a").alias("b"), F.lit(None).cast("double").alias("d2"))
-    return tree.select("a", "b", "d2").unionByName(v).withColumn("__all", F.lit(0))
-
-
-def merge_sequence(tree: DataFrame, vertices: DataFrame, id_col: str) -> DataFrame:
-    """The full merge order: ``step``, ``low`` < ``high`` (smallest ids of the two groups),
-    ``d2`` and ``size`` after merging; ``m - 1`` rows for a connected set of ``m`` ids."""
-    schema = StructType(
-        [
-            StructField("step", IntegerType()),
-            StructField("low", LongType()),
-            StructField("high", LongType()),
-            StructField("d2", DoubleType()),
-            StructField("size", LongType()),
-        ]
-    )
-    run = _union_closure(None, sequence=True)
-    return _tree_input(tree, vertices, id_col).groupBy("__all").applyInPandas(
-        lambda pdf: run(pdf.drop(columns="__all")), schema
-    )
-
-
-def cut_groups(tree: DataFrame, vertices: DataFrame, id_col: str, ns: Sequence[int]) -> DataFrame:
+        rows = []
+        for step, (a, b, d2) in enumerate(zip(pdf["group_a"], pdf["group_b"], pdf["d2"]), first_step):
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+            size[low] += size[high]
+            rows.append((step, low, high, d2, size[low]))
+        return pd.DataFrame(rows, columns=["step", "low", "high", "d2", "size"])
+
+    return merge
+
+
+def _resolve_closure(cuts: Sequence[tuple[int, int]]):
+    """A self-contained function that follows merges, for each ``(n, last step)``, to the group that a
+    merged group ended in."""
+
+    def resolve(pdf):
+        import pandas as pd
+
+        rows = []
+        for n, last in cuts:
+            joined = pdf[pdf["step"] <= last].sort_values("step", ascending=False)
+            end: dict = {}
+            for low, high, size in zip(joined["low"], joined["high"], joined["size"]):
+                end[high] = end.get(low, (low, size))  # later merges come first, so ``low`` is settled
+                end.setdefault(low, (low, size))
+            rows += [(n, group, *found) for group, found in end.items()]
+        return pd.DataFrame(rows, columns=["n", "old", "new", "new_size"])
+
+    return resolve
+
+
+def _resolved(merges: DataFrame, cuts: Sequence[tuple[int, int]]) -> DataFrame:
+    return merges.groupBy().applyInPandas(_resolve_closure(list(cuts)), "n int, old long, new long, new_size long")
+
+
+def merge_parts(tree: DataFrame, at_once: int = MERGES_AT_ONCE) -> list[DataFrame]:
+    """The merge order of a tree or forest in consecutive parts of about ``at_once`` merges.
+
+    The edges are range-partitioned in merging order. A part needs only its own edges: their ends
+    already carry the groups, and their sizes, that the earlier parts left. So no task holds the
+    whole tree.
+    """
+    checkpoint_dir(tree.sparkSession)
+    edges = tree.select("d2", "a", "b", F.col("a").alias("group_a"), F.col("b").alias("group_b"), F.lit(1).alias("size_a"), F.lit(1).alias("size_b"))
+    edges = edges.checkpoint()
+    parts = max(1, -(-edges.count() // at_once))
+    if parts > 1:
+        edges = edges.repartitionByRange(parts, "d2", "a", "b").withColumn("part", F.spark_partition_id()).checkpoint()
+    else:
+        edges = edges.withColumn("part", F.lit(0))
+    found, step = [], 1
+    for part in range(parts):
+        mine = edges.where(F.col("part") == part)
+        merges = mine.groupBy().applyInPandas(_merge_closure(step), MERGE_SCHEMA).checkpoint()
+        found.append(merges)
+        if part + 1 < parts:
+            count = merges.count()
+            step += count
+            ends = _resolved(merges, [(0, step)])
+            edges = edges.where(F.col("part") > part)
+            for end in ("a", "b"):
+                moved = ends.select(F.col("old").alias(f"group_{end}"), "new", "new_size")
+                edges = join_summary(edges, moved, [f"group_{end}"], how="left", rows=2 * count)
+                values = {f"group_{end}": F.coalesce("new", f"group_{end}"), f"size_{end}": F.coalesce("new_size", f"size_{end}")}
+                edges = edges.withColumns(values).drop("new", "new_size")
+            edges = edges.checkpoint()
+    return found
+
+
+def merge_sequence(tree: DataFrame, at_once: int = MERGES_AT_ONCE) -> DataFrame:
+    """The full merge order: ``step``, ``low`` < ``high`` (smallest ids of the two groups), ``d2`` and
+    ``size`` after merging; one row per edge of the tree."""
+    every = reduce(DataFrame.unionByName, merge_parts(tree, at_once))
+    return every.withColumn("step", F.col("step").cast("int"))
+
+
+def cut_groups(tree: DataFrame, vertices: DataFrame, id_col: str, ns: Sequence[int], at_once: int = MERGES_AT_ONCE) -> DataFrame:
     """Group labels for each ``n`` in ``ns``: ``(id, n, group_id)``, with ``min(n, m)`` groups
     numbered 0, 1, ... by their smallest id."""
     if any(n < 1 for n in ns):
         raise ValueError("the number of groups must be at least 1")
-    schema = StructType(
-        [StructField("id", LongType()), StructField("n", IntegerType()), StructField("group_id", IntegerType())]
-    )
-    run = _union_closure(list(ns), sequence=False)
-    return _tree_input(tree, vertices, id_col).groupBy("__all").applyInPandas(
-        lambda pdf: run(pdf.drop(columns="__all")), schema
-    )
+    ids = vertices.select(F.col(id_col).cast("long").alias("id"))
+    cuts = [(n, ids.count() - n) for n in sorted(set(ns))]  # merges that leave n groups
+    placed = ids.select("id", F.col("id").alias("root"), F.explode(F.array(*[F.lit(n) for n, _ in cuts])).alias("n"))
+    for merges in merge_parts(tree, at_once):
+        ends = _resolved(merges, cuts).select("n", F.col("old").alias("root"), "new")
+        placed = join_summary(placed, ends, ["n", "root"], how="left").withColumn("root", F.coalesce("new", "root")).drop("new")
+    numbered = Window.partitionBy("n").orderBy("root")  # over one row per group
+    names = placed.where("id = root").select("n", "root", (F.row_number().over(numbered) - 1).alias("group_id"))
+    return join_summary(placed, names, ["n", "root"], rows=sum(ns)).select("id", "n", "group_id")
 
 
 def single_link(centroids: DataFrame, id_col: str, cols: Sequence[str], n: int) -> DataFrame:

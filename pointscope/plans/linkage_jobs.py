@@ -52,8 +52,8 @@ def relabel_points_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full single-linkage merge order of source centroids (the dendrogram's data)."""
-    _, cent, tree = _source_tree(spark, data_dir)
-    return merge_sequence(tree, cent.df, "source_id")
+    _, _, tree = _source_tree(spark, data_dir)
+    return merge_sequence(tree)
 
 
 def linkage_nested_groups(spark: SparkSession, data_dir: str) -> DataFrame:
