@@ -28,14 +28,15 @@ def _fields(df: DataFrame, keep: list[str], line_col: str) -> DataFrame:
     return raw.select(*keep, clean_field(F.col("__r0")).alias("__f0"), clean_field(F.col("__r1")).alias("__f1"))
 
 
-def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, blank_lines: bool = False) -> DataFrame:
     """Typed rows from landed CSV lines: ``keep`` columns plus ``_c0`` and ``_c1``.
 
-    An empty line gives no row, every other line one row, with null where a field is missing or
-    not a number. NaN and infinities are kept for the caller to judge.
+    An empty line gives no row, or two nulls with ``blank_lines``; every other line gives one row,
+    with null where a field is missing or not a number. NaN and infinities are kept for the caller
+    to judge.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    cleaned = _fields(lines.where(F.col(line_col) != F.lit("")), keep, line_col)
+    cleaned = _fields(lines if blank_lines else lines.where(F.col(line_col) != F.lit("")), keep, line_col)
     return cleaned.select(*keep, field_to_double(F.col("__f0")).alias("_c0"), field_to_double(F.col("__f1")).alias("_c1"))
 
 
