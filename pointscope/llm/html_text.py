@@ -2,8 +2,9 @@
 
 A page is read as a sequence of lines, one per block element, each with the length of its text.
 Summed over a sliding window of lines, those lengths stay near zero in menus and footers, surge
-where the article starts and dive where it ends. Lines inside elements that never hold the
-article (menus, forms, notices, comments and so on) count as empty.
+where the article starts and dive where it ends. What the page says about its parts only helps:
+lines inside elements that never hold the article (menus, forms, notices, comments and so on) count
+as empty, and the element around most of the text found trims a stray line at either end.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ IMPLIED_END = {
     "head": frozenset(["body"]),
 }
 
+#: For each start tag, the elements that it may end.
+ENDS = {tag: [open_tag for open_tag, enders in IMPLIED_END.items() if tag in enders] for tag in BLOCKS}
+
 #: Elements that an implied end does not reach through.
 CONTAINERS = frozenset("article aside blockquote body dl div fieldset footer form header main nav ol section table td th ul".split())
 
@@ -85,19 +89,25 @@ def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names - {"header"} if in_article else names)
 
 
-def page_lines(page: str) -> list[Line]:
-    """Strip markup and cut the page into lines at block elements."""
+def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int]]]:
+    """Strip markup and cut the page into lines at block elements.
+
+    Also returns the first and last + 1 line of every element that starts and ends a line.
+    """
     lines = [Line()]
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, int]] = []
     opened: Counter[str] = Counter()
+    elements: list[tuple[int, int]] = []
     at, link = 0, False
 
     def close(depth: int) -> None:
-        opened.subtract(tag for tag, _, _ in stack[depth:])
+        opened.subtract(element[0] for element in stack[depth:])
+        end = len(lines) - (not lines[-1].pieces)
+        elements.extend((element[3], end) for element in stack[depth:])
         del stack[depth:]
 
     def turn() -> None:
-        _, side, article = stack[-1] if stack else ("", False, False)
+        _, side, article, _ = stack[-1] if stack else ("", False, False, 0)
         if lines[-1].pieces:
             lines.append(Line())
         lines[-1].side, lines[-1].article = side, article
@@ -126,52 +136,75 @@ def page_lines(page: str) -> list[Line]:
         elif tag == "br":
             add(" ")
         elif tag:
-            for depth in range(len(stack) - 1, -1, -1):
+            for depth in range(len(stack) - 1, -1, -1) if any(opened[t] > 0 for t in ENDS.get(tag, ())) else ():
                 if tag in IMPLIED_END.get(stack[depth][0], ()):
                     close(depth)
                     break
                 if stack[depth][0] in CONTAINERS:
                     break
-            _, outer, article = stack[-1] if stack else ("", False, False)
+            _, outer, article, _ = stack[-1] if stack else ("", False, False, 0)
             side = outer or _is_side(tag, match[3], article)
             if tag not in VOID and (tag in BLOCKS or side):
-                stack.append((tag, side, article or tag in ("article", "main")))
+                stack.append((tag, side, article or tag in ("article", "main"), len(lines) - (not lines[-1].pieces)))
                 opened[tag] += 1
             if tag in BLOCKS or side != outer:
                 turn()
     add(page[at:])
-    return lines
+    close(0)
+    return lines, elements
 
 
-def article_span(lengths: np.ndarray, window: int = 3) -> tuple[int, int]:
+def article_span(lengths: np.ndarray, window: int = 3, low: float = 0.0) -> tuple[int, int]:
     """First and last + 1 line of the article, given the text length of every line.
 
     The densest window of lines marks the body. From there the article reaches up to the surge
-    and down to the dive, the nearest points where ``window`` lines together hold no text.
+    and down to the dive: the nearest points where ``window`` lines together hold no more than the
+    share ``low`` of the densest window's text.
     """
     if not lengths.any():
         return 0, 0
     edge = np.zeros(window, np.int64)
     sums = np.convolve(np.concatenate([edge, lengths, edge]), np.ones(window, np.int64), "valid")
     peak = int(np.argmax(sums))  # sums[k] covers the lines from k - window up to k - 1
-    empty = np.flatnonzero(sums == 0)
-    return max(0, int(empty[empty < peak][-1])), min(len(lengths), int(empty[empty > peak][0]) - window)
+    flat = np.flatnonzero(sums <= low * sums[peak])
+    return max(0, int(flat[flat < peak][-1])), min(len(lengths), int(flat[flat > peak][0]) - window)
+
+
+def trimmed(start: int, end: int, lengths: np.ndarray, elements: list[tuple[int, int]], share: float) -> tuple[int, int]:
+    """The part of a span inside the smallest element of several lines that holds at least ``share`` of
+    its text."""
+    if not elements or start >= end:
+        return start, end
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    first, last = np.clip(np.array(elements).T, start, end)
+    wide = (last > first + 1) & (total[last] - total[first] >= share * (total[end] - total[start]))
+    if not wide.any():
+        return start, end
+    best = np.argmin(np.where(wide, last - first, len(total)))
+    return int(first[best]), int(last[best])
 
 
-def main_text(page: str | None, window: int = 3) -> str:
+def main_text(page: str | None, window: int = 3, low: float = 0.01, share: float = 0.8) -> str:
     """The article of a whole page, one line per block; empty for null and for pages without one.
 
     Character references are decoded and white space inside a block becomes one space. If the
-    page marks its article or main part, everything outside counts as empty, and adverts inside
-    are skipped without ending the article. Lines made of links alone add no length, since menus
-    are built from them, but stay when they stand within the article.
+    page marks its article or main part, everything outside counts as empty, only an empty window ends
+    the article, and adverts inside are skipped without ending it. On other pages the heights of the
+    surge and the dive decide (see :func:`article_span`), within the smallest element that holds the
+    share ``share`` of that text. Lines made of links alone add no length there, since menus are built
+    from them, but stay when they stand within the article.
     """
-    lines = [(line, text) for line in page_lines(page or "") if (text := line.text())]
-    marked = any(line.article and not line.side for line, _ in lines)
-    lines = [(line, text) for line, text in lines if not (marked and line.article and line.side)]
+    every, elements = page_lines(page or "")
+    texts = [line.text() for line in every]
+    marked = any(text and line.article and not line.side for line, text in zip(every, texts))
+    kept = np.array([bool(text) and not (marked and line.article and line.side) for line, text in zip(every, texts)], bool)
+    lines = [(line, text) for line, text, keep in zip(every, texts, kept) if keep]
     used = np.array([not line.side and line.article == marked for line, _ in lines], bool)
     lengths = np.array([len(text) * (marked or not line.linked) for line, text in lines], np.int64) * used
-    start, end = article_span(lengths, window)
+    start, end = article_span(lengths, window, 0.0 if marked else low)
+    if not marked:
+        place = np.concatenate([[0], np.cumsum(kept)])  # of every line among those kept
+        start, end = trimmed(start, end, lengths, [(int(place[a]), int(place[b])) for a, b in elements], share)
     return "\n".join(text for k, (_, text) in enumerate(lines) if start <= k < end and used[k])
 
 
