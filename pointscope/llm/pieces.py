@@ -70,6 +70,7 @@ class PieceCodec:
         self.scores = {p.piece: p.score for _, p in usable}
         self.lengths = lengths_by_tail(self.ids)
         self.full_run = max((len(p) for p in self.ids if not p.strip(MARK)), default=1)
+        self.longest = max(map(len, self.ids), default=1)
         self.unknown = self.processor.unk_id()
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         self.packed = PackedIds(self.ids, self.byte_ids, self.unknown)
@@ -148,27 +149,35 @@ class PieceCodec:
     def packed_ids(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self.packed.__getitem__, pieces))
 
-    def merged_run(self, word: str) -> list[str]:
-        """``merged`` for a word behind several marks, in linear time for long runs.
+    def encode_run(self, word: str) -> bytes:
+        """Packed ids of a word behind several marks, in linear time.
 
-        Marks merge from the left, so all but the end of a long run is blocks of the longest
-        piece of marks, if a short run turns out that way.
+        Marks merge from the left, so all but the end of a long run is blocks of the longest piece of
+        marks, if a short run turns out that way. The rest is merged plainly as far as a piece can
+        reach from the marks into the word; from there it goes on as any other word.
         """
-        blocks = (len(word) - len(word.lstrip(MARK))) // self.full_run - 2
+        marks = len(word) - len(word.lstrip(MARK))
+        blocks = marks // self.full_run - 2
         if blocks < 2 or self.merged(MARK * self.full_run * 4) != [MARK * self.full_run] * 4:
-            return self.merged(word)
-        return [MARK * self.full_run] * blocks + self.merged(word[blocks * self.full_run :])
-
-    def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+            blocks = 0
+        rest = word[blocks * self.full_run :]
+        plain = marks - blocks * self.full_run + self.longest
+        if len(rest) <= 2 * plain:
+            return self.packed_ids([MARK * self.full_run] * blocks + self.merged(rest))
+        table = ["", *(self.merged(rest[:end])[-1] for end in range(1, plain + 1))]
+        ((_, ids),) = self.encode_sorted([rest], rest[:plain], table)
+        return self.packed_ids([MARK * self.full_run] * blocks) + ids
+
+    def encode_sorted(self, words: Iterable[str], previous: str = "", table: Iterable[str] = ("",)) -> Iterator[tuple[str, bytes]]:
         """(word, packed ids) for distinct words in sorted order.
 
         ``table[i]`` is the last piece of the path over the first i characters; the piece before it
-        stands where it starts. ``after[i]`` tells which pieces may follow it.
+        stands where it starts. ``after[i]`` tells which pieces may follow it. The table of a
+        ``previous`` word may be given to begin with.
         """
         ids, lengths, short, follow = self.ids, self.lengths, range(_TAIL - 1, 0, -1), self.follow
-        table = [""]
-        after = [follow.setdefault("", {})]
-        previous = ""
+        table = list(table)
+        after = [follow.setdefault(piece, {}) for piece in table]
         for word in words:
             shared = 0
             for a, b in zip(previous, word):
@@ -207,7 +216,7 @@ class PieceCodec:
         new = set(chain.from_iterable(split)).difference(self.known)
         # Runs of marks tie in score, and ties depend on the place in the run: merge those plainly.
         runs = {w for w in new if w.startswith(MARK * 2)}
-        self.known.update((w, self.packed_ids(self.merged_run(w))) for w in runs)
+        self.known.update((w, self.encode_run(w)) for w in runs)
         self.known.update(self.encode_sorted(sorted(new - runs)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
