@@ -31,9 +31,13 @@ def sample_per_class(
 ) -> DataFrame:
     """At most ``size`` documents of every value of ``label``, as rows (text, label).
 
-    Suited to labels with few distinct values, such as languages. Each task first keeps only
-    its own ``size`` candidates per value, so a common value does not gather in one place.
+    Suited to labels with few distinct values, such as languages. The documents are those whose ids
+    come first in hash order. How many there are of a value tells below which hash they must lie, so
+    only a few times ``size`` ids of it are ever ranked, however common it is.
     """
     keys = docs.select(F.col(id_col).alias("_id"), F.col(label).alias("label")).where("label is not null and _id is not null")
-    ranked = keys.withColumn("_rank", F.expr("row_number() over (partition by label order by xxhash64(_id), _id)"))
+    share = keys.groupBy("label").agg((F.lit(4.0 * size + 100) / F.count(F.lit(1))).alias("_share"))
+    place = (F.xxhash64("_id").cast("double") + 2.0**63) / 2.0**64  # from 0 to 1 in hash order
+    early = keys.join(F.broadcast(share), "label").where(place <= F.col("_share"))
+    ranked = early.withColumn("_rank", F.expr("row_number() over (partition by label order by xxhash64(_id), _id)"))
     return labelled_sample(docs, ranked.where(F.col("_rank") <= size).select(F.col("_id").alias(id_col), "label"), "label", 2**31 - 1, id_col, text)
