@@ -104,11 +104,16 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     return named.mapInArrow(hashed, StructType([*named.schema.fields[:2], *StructType.fromDDL("lines array<long>")]))
 
 
-def without_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, id_col: str = "doc_id", text: str = "text", min_chars: int = 1) -> DataFrame:
+def without_lines(
+    docs: DataFrame, lines: DataFrame, common: DataFrame, id_col: str = "doc_id", text: str = "text", min_chars: int = 1, spread: int = 10
+) -> DataFrame:
     """Rows (id, text, n_lines, n_dropped): every document without the lines in ``common``.
 
     ``lines`` is what :func:`document_lines` gave for the same documents. Only hashes are joined to
-    the common lines; each text then meets the few that it holds.
+    the common lines; each text then meets the few that it holds. Every common line is dealt to
+    ``spread`` places, so that one in a third of all documents is not looked up in a single task.
+    With at most as many places as a common line has documents, the copies never outnumber the
+    rows they meet.
     """
 
     @F.pandas_udf(_KEPT)
@@ -123,7 +128,9 @@ def without_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, id_col:
             rows.append((b"\n".join(left), len(whole), len(whole) - len(left)))
         return pd.DataFrame(rows, columns=_KEPT.names)
 
-    pairs = lines.select("id", "text_hash", F.explode("lines").alias("line")).join(common, "line")
+    placed = lines.select("id", "text_hash", F.pmod("text_hash", F.lit(spread)).alias("place"), F.explode("lines").alias("line"))
+    copies = common.select("line", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("place"))
+    pairs = placed.join(copies, ["line", "place"])
     found = pairs.groupBy("id", "text_hash").agg(F.collect_set("line").alias("found"))
     named = _named(docs, id_col, text)
     same = named["id"].eqNullSafe(found["id"]) & (named["text_hash"] == found["text_hash"])
@@ -150,4 +157,4 @@ def drop_common_lines(
     runs, name = LineRuns(spark, home, min_docs), new_version()
     for number in range(batches):
         runs.add(lines.where(F.col("part") == number).select(F.explode("lines").alias("line")), f"{name}-{number}")
-    return without_lines(docs, lines, runs.common(), id_col, text, min_chars)
+    return without_lines(docs, lines, runs.common(), id_col, text, min_chars, spread=min_docs)
