@@ -128,3 +128,18 @@ def source_quality(catalogue: DataFrame, readings: DataFrame, flags: DataFrame)
     both = known.join(counts, F.col("source_id").eqNullSafe(F.col("_id")), "full")
     zero = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("delivered", "unusable", "outliers", "after_retired")}
     return both.select(F.coalesce("source_id", "_id").alias("source_id"), "source_code", "site", *zero.values(), "last_recorded_at")
+
+
+def outlier_rates(flags: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Readings, outliers and their sources per site, per kind of device and overall (``level``).
+
+    ``flags`` has ``source_id`` and ``outlier`` for every reading. The case of a kind and white space
+    around it do not matter. Readings of unknown sources count under a null kind and site.
+    """
+    kind = F.nullif(F.lower(F.trim("kind", F.lit(" \t"))), F.lit(""))
+    per_source = flags.groupBy("source_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("outlier").alias("outliers"))
+    placed = join_summary(per_source.withColumn("known", F.col("source_id").isNotNull()), catalogue.select("source_id", kind.alias("kind"), "site"), ["source_id"], how="left")
+    sums = [F.count_if("known").alias("sources"), *[F.sum(c).cast("long").alias(c) for c in ("readings", "outliers")]]
+    level = F.when(F.grouping_id() == 0, "site").when(F.grouping_id() == 1, "kind").otherwise("all")
+    rates = placed.rollup("kind", "site").agg(level.alias("level"), *sums)
+    return rates.select("level", "kind", "site", "sources", "readings", "outliers", (F.col("outliers") / F.col("readings")).alias("rate"))

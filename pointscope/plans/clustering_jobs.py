@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointscope.operators.audits import outlier_rates
 from pointscope.operators.consensus import outlier_votes
 from pointscope.operators.kmeans import (
     assign_nearest,
@@ -99,6 +100,12 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels[0].unionByName(levels[1])
 
 
+def outlier_rates_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of device, and which sites, produce the reproducible job's outliers."""
+    f, _ = outlier_report(load_readings(spark, data_dir), ["x", "y"], FINE_CLUSTERS, MERGED_GROUPS, OUTLIER_STDEV, "lloyd")
+    return outlier_rates(f.select("source_id", "outlier"), read_table(spark, data_dir, "sources", ["source_id", "kind", "site"]))
+
+
 def cluster_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its fine cluster and single-linkage group, scaled x and y."""
     r = load_readings(spark, data_dir, keep=())

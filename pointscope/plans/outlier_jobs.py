@@ -21,6 +21,7 @@ from pointscope.operators.outliers import (
     zscores,
 )
 from pointscope.operators.scaling import min_max_scale
+from pointscope.operators.shift import distribution_shift
 from pointscope.operators.trimming import trim_outliers
 from pointscope.plans.common import OUTLIER_STDEV, load_readings, scaled_readings
 from pointscope.runtime import fresh_path, work_path
@@ -163,3 +164,10 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     every = first_deliveries(pts).persist()
     usable, _ = min_max_scale(every.where(is_finite("x") & is_finite("y")), ["x", "y"], suffix="_s")
     return source_quality(read_table(spark, data_dir, "sources"), every, flag_outliers(usable, SCALED, BY_SOURCE, OUTLIER_STDEV))
+
+
+def source_shift_report(spark: SparkSession, data_dir: str, split: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Per source, how far the distributions of x and y moved between the readings before ``split`` and
+    those after: a look worth taking before later readings meet a model learnt from earlier ones."""
+    r = load_readings(spark, data_dir, keep=("source_id", "recorded_at"), persist=False)
+    return distribution_shift(r, ["x", "y"], "source_id", F.col("recorded_at") >= F.to_timestamp_ntz(F.lit(split)))

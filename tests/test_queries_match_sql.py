@@ -45,7 +45,7 @@ def test_job_matches_sql(spark, sf0001, name):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["flag_outliers_by_source", "source_quality_report", "kmeans_lloyd_fixed", "redelivered_points", "parse_point_csv"])
+@pytest.mark.parametrize("name", ["flag_outliers_by_source", "source_quality_report", "source_shift_report", "kmeans_lloyd_fixed", "redelivered_points", "parse_point_csv"])
 def test_job_handles_odd_rows(spark, data_root, name):
     import os
 

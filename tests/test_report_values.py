@@ -124,3 +124,18 @@ def test_reports_follow_from_their_clusters(spark, sf001, first_lines, job):
         group[group == group[b]] = group[a]
     number = {g: i for i, g in enumerate(dict.fromkeys(group))}
     assert (got.group_id == got.cluster.map(dict(zip(centres.index, (number[g] for g in group))))).all()
+
+
+def test_outlier_rates_add_up_by_kind_and_site(spark, sf001):
+    got = _pdf(clustering_jobs.outlier_rates_by_kind(spark, sf001))
+    report = _pdf(clustering_jobs.outlier_report_lloyd(spark, sf001)).merge(_readings(sf001)[["point_id", "source_id"]], on="point_id")
+    sources = pd.read_parquet(f"{sf001}/sources.parquet")
+    sources["kind"] = sources.kind.str.strip(" \t").str.lower().replace("", None)
+    rows = report.merge(sources, on="source_id", how="left")
+    for level, keys in (("site", ["kind", "site"]), ("kind", ["kind"]), ("all", [])):
+        mine = got[got.level == level]
+        groups = rows.fillna({"kind": "-", "site": "-"}).assign(every="-").groupby(keys or ["every"])
+        expected = sorted(zip(groups.source_id.nunique(), groups.size(), groups.outlier.sum()))
+        assert sorted(zip(mine.sources, mine.readings, mine.outliers)) == expected
+        assert np.allclose(mine.rate, mine.outliers / mine.readings)
+    assert got.kind.dropna().str.fullmatch(r"[^A-Z\s].*[^A-Z\s]").all()
