@@ -20,5 +20,5 @@ def test_assignment_leaves_other_columns_alone(spark):
 
 def test_means_come_from_the_nearest_rows(spark):
     df = spark.range(0, 100, 1, 7).selectExpr("double(id) AS x", "double(id % 2) AS y")
-    means = centre_means(df, ["x", "y"], [[0.0, 0.0], [99.0, 0.0], [1000.0, 0.0]])
-    assert means == {0: pytest.approx([24.5, 0.5]), 1: pytest.approx([74.5, 0.5])}
+    means = centre_means(df, ["x", "y"], [[[0.0, 0.0], [99.0, 0.0], [1000.0, 0.0]], [[5.0, 5.0]]])
+    assert means == {(0, 0): pytest.approx([24.5, 0.5]), (0, 1): pytest.approx([74.5, 0.5]), (1, 0): pytest.approx([49.5, 0.5])}
