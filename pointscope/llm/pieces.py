@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
@@ -244,16 +245,20 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
     the vocabulary's own space mark. Columns of these names are replaced.
     """
     content = _shipped(docs, model_file)
+    others = [f for f in docs.schema.fields if f.name not in (ids, restored)]
+    names = [f.name for f in others]
 
-    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(content.value)
-        found = list(chain.from_iterable(pieces.encode(texts.iloc[k : k + _BATCH]) for k in range(0, len(texts), _BATCH)))
-        same = [pieces.decode(x) == (t or "") for x, t in zip(found, texts)]
-        return pd.DataFrame({"ids": pd.Series(found, dtype=object), "restored": pd.Series(same, dtype=bool)})
-
-    encoded = docs.withColumn("_encoded", encode(text))
-    return encoded.withColumns({ids: F.col("_encoded.ids"), restored: F.col("_encoded.restored")}).drop("_encoded")
+        for part in (batch.slice(start, _BATCH) for batch in batches for start in range(0, batch.num_rows, _BATCH)):
+            texts = part.column(names.index(text)).to_pylist()
+            found = pieces.encode(texts)
+            same = [pieces.decode(x) == (t or "") for x, t in zip(found, texts)]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([*part.columns, listed, pa.array(same)], [*names, ids, restored])
+
+    return docs.drop(ids, restored).mapInArrow(encode, StructType([*others, StructField(ids, ArrayType(IntegerType())), StructField(restored, BooleanType())]))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
