@@ -87,10 +87,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """Messages without quotes, each with the message it answers.
 
     Takes conv_id, turn, role and text; returns conv_id, message_id, turn, role, text, reply_to,
-    reply_to_id, reply_level and n_quotes. A quoted sentence speaks for the message that said it first
-    and for the one that said it last before the reply. The message answered, given by its turn and
-    its id, is the one for which most of the sentences quoted at ``reply_level`` speak (the later one,
-    if two match equally), or null. That level is the shallowest at which any quoted sentence is found:
+    reply_to_id, reply_level and n_quotes. The message answered, given by its turn and its id, is the
+    one that said most of the sentences quoted at ``reply_level`` (the latest one, if several said
+    equally many), or null. That level is the shallowest at which any quoted sentence is found:
     the answered message may be missing or have no text but a quote of its own. Only earlier turns
     of the same conversation count, so a message without a turn is kept but not linked. A turn may
     have several messages; only rows equal in all four columns are one message.
@@ -98,22 +97,50 @@ def link_replies(messages: DataFrame) -> DataFrame:
     checkpoint_dir(messages.sparkSession)
     single = messages.select("conv_id", "turn", "role", "text").distinct()
     parsed = single.select("conv_id", message_id().alias("message_id"), "turn", "role", _parsed("text").alias("p")).checkpoint()
-    said = parsed.where("turn is not null").select("conv_id", "turn", F.struct("turn", "message_id").alias("source"), F.explode("p.own").alias("hash"))
-    quotes = parsed.where("turn is not null").select("conv_id", "message_id", "turn", F.explode(F.arrays_zip("p.levels", "p.quotes")).alias("q"))
+    timed = parsed.where("turn is not null")
+    said = timed.select("conv_id", F.struct("turn", "message_id").alias("source"), F.explode(F.array_distinct("p.own")).alias("hash"))
+    quotes = timed.select("conv_id", "message_id", "turn", F.explode(F.arrays_zip("p.levels", "p.quotes")).alias("q"))
     quotes = quotes.groupBy("conv_id", "message_id", "turn", F.col("q.levels").alias("level"), F.col("q.quotes").alias("hash")).count()
-    # One row per turn that said a sentence; of its messages, those with the smallest and largest id stand for it.
-    turns = said.groupBy("conv_id", "hash", "turn").agg(F.min("source").alias("first"), F.max("source").alias("last"))
-    before = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    both = quotes.unionByName(turns, allowMissingColumns=True)
-    seen = both.withColumns({"first": F.min("first").over(before), "last": F.max("last").over(before)}).where("message_id is not null and first is not null")
-    found = seen.select("conv_id", "message_id", "level", "count", F.explode(F.array_distinct(F.array("first", "last"))).alias("source"))
-    votes = found.groupBy("conv_id", "message_id", "level", "source").agg(F.sum("count").alias("votes"))
-    best = votes.groupBy("conv_id", "message_id").agg(F.max(F.struct(-F.col("level"), "votes", "source", "level")).alias("best"))
-    best = best.selectExpr("conv_id", "message_id", "best.source.turn as reply_to", "best.source.message_id as reply_to_id", "best.level as reply_level")
+    speakers = said.groupBy("conv_id", "hash").agg(F.count(F.lit(1)).alias("speakers"), F.min("source.turn").alias("first"))
+    passages = quotes.join(speakers, ["conv_id", "hash"]).groupBy("conv_id", "message_id", "turn", "level")
+    # The rarest sentence comes first. Replies that quote the same sentences share one search.
+    passages = passages.agg(F.min("first").alias("first"), F.sort_array(F.collect_list(F.struct("speakers", "hash", "count"))).alias("quote"))
+    replies = passages.where("first < turn").groupBy("conv_id", "message_id", "turn").agg(F.min(F.struct("level", "quote")).alias("p"))
+    replies = replies.select("conv_id", "message_id", "turn", "p.*", F.xxhash64("p.quote").alias("quote_id")).checkpoint()
+    found = _speakers_of_most(replies, said).selectExpr("conv_id", "quote_id", "source.turn as turn", "struct(votes, source) as candidate")
+    before = Window.partitionBy("conv_id", "quote_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    both = replies.drop("quote").unionByName(found, allowMissingColumns=True)
+    best = both.withColumn("best", F.max("candidate").over(before)["source"]).where("message_id is not null")
+    best = best.selectExpr("conv_id", "message_id", "best.turn as reply_to", "best.message_id as reply_to_id", "level as reply_level")
     joined = parsed.join(best, ["conv_id", "message_id"], "left")
     return joined.select("conv_id", "message_id", "turn", "role", "p.text", "reply_to", "reply_to_id", "reply_level", F.size("p.quotes").alias("n_quotes"))
 
 
+def _speakers_of_most(replies: DataFrame, said: DataFrame) -> DataFrame:
+    """Per quote (conv_id, quote_id), messages with the number of its sentences that they said.
+
+    No message that some reply could answer is missing. Speakers of the rarest sentence are counted
+    first. A message that did not say the first few sentences can only have said the others, so
+    speakers of a further sentence are looked up only if it and those after it are enough to draw
+    level. A greeting in every message therefore costs nothing where a rarer sentence decides.
+    """
+    quote = ["conv_id", "quote_id"]
+    distinct = replies.groupBy(quote).agg(F.min("turn").alias("since"), F.max("turn").alias("until"), F.first("quote").alias("quote"))
+    after = Window.partitionBy(quote).orderBy("place").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    sentences = distinct.select(*quote, "since", "until", F.posexplode("quote").alias("place", "s")).select(*quote, "since", "until", "place", "s.hash", "s.count")
+    sentences = sentences.withColumn("left", F.sum("count").over(after)).checkpoint()
+
+    def count_votes(chosen: DataFrame) -> DataFrame:
+        pairs = chosen.join(said, ["conv_id", "hash"]).where("source.turn < until").select(*quote, "source").distinct()
+        shared = pairs.join(sentences, quote).join(said, ["conv_id", "source", "hash"])
+        return shared.groupBy(*quote, "since", "source").agg(F.sum("count").alias("votes"))
+
+    rarest = count_votes(sentences.where("place = 0")).checkpoint()
+    reached = rarest.where("source.turn < since").groupBy(quote).agg(F.max("votes").alias("reached"))
+    further = sentences.where("place > 0").join(reached, quote, "left").where("left >= coalesce(reached, 0)")
+    return rarest.unionByName(count_votes(further.drop("reached")))
+
+
 def reply_threads(linked: DataFrame) -> DataFrame:
     """``linked`` with the message that its replies lead back to, and ``depth`` below it.
 
