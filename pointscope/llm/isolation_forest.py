@@ -1,12 +1,13 @@
 """Isolation forest: random splits separate unusual rows after few steps.
 
-Fitted on a bounded sample held in memory; the forest itself is a few arrays, small enough to
-travel with each task, and scores whole batches at once.
+Each tree splits a few hundred random rows, as the method asks. How full its leaves are can then be
+counted over a whole table. The forest itself is a few arrays, small enough to travel with each
+task, and scores whole batches at once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -28,21 +29,32 @@ class IsolationForest:
     depth: int
     scale: float
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly scores in (0, 1): about 0.5 for usual rows, towards 1 for isolated ones."""
-        if not len(rows):
-            return np.zeros(0)
-        total = np.zeros(len(rows))
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The node at which each row ends: one line per tree, one column per row."""
         index = np.arange(len(rows))
-        for feature, value in zip(self.feature, self.value):
-            node = np.zeros(len(rows), np.int64)
+        found = np.zeros((len(self.feature), len(rows)), np.int64)
+        for feature, value, node in zip(self.feature, self.value, found):
             for _ in range(self.depth):
                 split = feature[node]
                 right = rows[index, np.maximum(split, 0)] >= value[node]
-                node = np.where(split < 0, node, 2 * node + 1 + right)
+                node[:] = np.where(split < 0, node, 2 * node + 1 + right)
+        return found
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly scores in (0, 1): about 0.5 for usual rows, towards 1 for isolated ones."""
+        total = np.zeros(len(rows))
+        for value, node in zip(self.value, self.leaves(rows)):
             total += value[node]
         return np.exp2(-total / len(self.feature) / self.scale)
 
+    def with_counts(self, counts: np.ndarray, subsample: int = 256) -> IsolationForest:
+        """The same splits with path lengths from ``counts``, the rows of a whole table that end at
+        each node of each tree, brought down to the size of one tree's ``subsample``."""
+        total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        size = np.rint(counts * (np.minimum(subsample, total) / total))
+        level = np.floor(np.log2(np.arange(counts.shape[1]) + 1))
+        return replace(self, value=np.where(self.feature < 0, level + expected_path(size), self.value))
+
 
 def fit_isolation_forest(
     rows: np.ndarray, trees: int = 100, subsample: int = 256, seed: int = 42

@@ -61,6 +61,13 @@ def test_quality_rules_keep_good_and_reject_junk(corpus):
         assert row.kept == (row.quality == 1)
 
 
+def test_every_good_document_counts_for_the_limits(corpus):
+    """However few documents the trees split, no rule rejects more good ones than it may."""
+    for rows in (20, 100):
+        rules = quality_rules.fit_quality_rules(corpus, corpus.select("doc_id", "quality"), sample_rows=rows, good_loss=0.0)
+        assert quality_rules.apply_quality_rules(corpus, rules).where("quality = 1 and not kept").count() == 0
+
+
 def test_quality_rules_without_labels_only_apply_fixed_limits(corpus):
     rules = quality_rules.fit_quality_rules(corpus, corpus.select("doc_id", "quality").limit(0))
     assert quality_rules.apply_quality_rules(corpus, rules).where("kept = base_failed").count() == 0
