@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.ml.clustering import KMeans
 
-from pointscope.operators.kmeans import assign_nearest, centre_means, kmeans_cluster
+from pointscope.operators.kmeans import assign_nearest, centre_means, fit_kmeans, kmeans_cluster
+from pointscope.plans import exploration_jobs
 
 
 def test_assignment_leaves_other_columns_alone(spark):
@@ -22,3 +26,18 @@ def test_means_come_from_the_nearest_rows(spark):
     df = spark.range(0, 100, 1, 7).selectExpr("double(id) AS x", "double(id % 2) AS y")
     means = centre_means(df, ["x", "y"], [[[0.0, 0.0], [99.0, 0.0], [1000.0, 0.0]], [[5.0, 5.0]]])
     assert means == {(0, 0): pytest.approx([24.5, 0.5]), (0, 1): pytest.approx([74.5, 0.5]), (1, 0): pytest.approx([49.5, 0.5])}
+
+
+def test_fits_let_mllib_keep_its_prepared_vectors(spark, data_root, monkeypatch):
+    """MLlib decodes all rows in every pass when the vectors it gets are persisted."""
+    levels, fit = [], KMeans.fit
+
+    def watched(self, data, *args):
+        levels.append(data.storageLevel)
+        return fit(self, data, *args)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    monkeypatch.setattr(exploration_jobs, "ELBOW_KS", [2, 3])
+    fit_kmeans(spark.range(50).selectExpr("double(id) AS x", "double(id % 5) AS y"), ["x", "y"], 3)
+    assert exploration_jobs.kmeans_elbow_sweep(spark, os.path.join(data_root, "sf0.001")).count() == 2
+    assert len(levels) == 3 and not any(level.useMemory or level.useDisk for level in levels)
